@@ -10,12 +10,19 @@ many inputs that end in a 5.  Two exact JVM-side forms are used instead:
   ``DecimalFormat`` rounds HALF_EVEN on the exact binary expansion, read back
   as a double.
 
+``DecimalFormat`` mishandles values smaller than one unit of the last place
+(``5e-06`` at 5 digits gives 0); those are rounded directly: the result is
+one unit (with the value's sign) when the magnitude reaches half a unit on the
+exact value, else 0.
+
 Adding ``0.0`` turns a ``-0.0`` result into ``0.0``, so keys group and print
 the same way for tiny negative inputs.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,5 +40,12 @@ def round_half_even(col: Column | str, digits: int = 0) -> Column:
     if digits == 0:
         rounded = F.rint(c)
     else:
-        rounded = _format(c, "0." + "0" * digits).cast("double")
+        unit = 10.0 ** -digits
+        half = 0.5 * unit
+        # is the double nearest to half a unit above the exact decimal half?
+        above = Decimal(half) > Decimal(5) * Decimal(10) ** -(digits + 1)
+        reaches = F.abs(c) >= F.lit(half) if above else F.abs(c) > F.lit(half)
+        small = F.when(reaches, F.signum(c) * F.lit(unit)).otherwise(F.lit(0.0))
+        rounded = F.when(F.abs(c) < F.lit(unit), small).otherwise(
+            _format(c, "0." + "0" * digits).cast("double"))
     return rounded + F.lit(0.0)

@@ -45,8 +45,19 @@ def _norm(v, digits):
 
 
 def normalized_rows(rows, digits: int = 6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    out = [tuple(_norm(v, 15) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(_norm(x, digits) if isinstance(x, (float, tuple)) else x))
+                                           for x in r))
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df):
@@ -57,9 +68,10 @@ def duck_rows(con, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
-def assert_same_rows(spark_df, con, sql, digits: int = 6):
+def assert_same_rows(spark_df, con, sql, digits: int = 6, rel: float = 1e-9, abs_tol: float = 1e-9):
+    """Order-insensitive equality of Spark and DuckDB rows, floats within tolerance."""
     got = normalized_rows(spark_rows(spark_df), digits)
     exp = normalized_rows(duck_rows(con, sql), digits)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"{g} != {e}"
+        assert _close(g, e, rel, abs_tol), f"{g} != {e}"
