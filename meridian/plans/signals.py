@@ -381,6 +381,8 @@ SELECT b.box_id, b.label, count(m.detection_id) AS blip_count
 FROM search_boxes b LEFT JOIN {_MEMBERS} m ON b.box_id = m.box_id GROUP BY b.box_id, b.label
 """
 
+BOX_COUNTS_ONLY_SQL = f"SELECT box_id, blip_count FROM ({BOX_DETECTION_COUNTS_SQL}) c"
+
 BOX_TIME_LISTS_SQL = f"""
 SELECT box_id, frequency, ascension, declination, count(*) AS blip_count, list(time ORDER BY time) AS times
 FROM {_MEMBERS} m WHERE time IS NOT NULL GROUP BY box_id, frequency, ascension, declination
