@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meridian.functions.rounding import round_half_even
 from meridian.operators.relational import bounded_broadcast
@@ -150,31 +151,69 @@ def box_medians(members: DataFrame, prefix: str = "median_") -> DataFrame:
         F.first(F.when(F.col("axis") == a, F.col("m")), ignorenulls=True).alias(f"{prefix}{a}") for a in AXES])
 
 
-def sigma_boxes(centres: DataFrame, sigma: float, n_sigma: float, prefix: str = "centre_") -> DataFrame:
-    """Boxes of centre +/- n_sigma * sigma per axis, bounds rounded to 5 decimals."""
-    half = float(n_sigma) * float(sigma)
-    cols = [F.col("box_id")]
-    for a in AXES:
-        c = F.col(f"{prefix}{a}")
-        cols += [round_half_even(c - F.lit(half), FINE_DIGITS).alias(f"{a}_lo"),
-                 round_half_even(c + F.lit(half), FINE_DIGITS).alias(f"{a}_hi")]
-    return centres.filter(F.col(f"{prefix}{AXES[0]}").isNotNull()).select(*cols)
+def sigma_boxes(centres: list, sigma: float, n_sigmas: Sequence[float]) -> list:
+    """Rows ``(box_id, n_sigma, <axis>_lo, <axis>_hi...)`` of boxes centre +/- n * sigma
+    per axis, bounds rounded to 5 decimals (Python's ``round`` is the same
+    exact half-to-even rule as ``round_half_even``)."""
+    rows = []
+    for box_id, centre in centres:
+        if centre is None or centre[0] is None:
+            continue
+        for n in n_sigmas:
+            half = float(n) * float(sigma)
+            bounds = []
+            for c in centre:
+                bounds += [round(c - half, FINE_DIGITS) + 0.0, round(c + half, FINE_DIGITS) + 0.0]
+            rows.append((box_id, float(n), *bounds))
+    return rows
+
+
+def _sigma_label(n: float) -> str:
+    return f"count_{int(n) if float(n).is_integer() else n}sigma"
 
 
 def refine_boxes(detections: DataFrame, boxes: DataFrame, sigma: float = 0.1,
                  n_sigmas: Sequence[float] = (3, 1)) -> DataFrame:
     """Per box: wide count, median centre (5 decimals), then counts in the
-    n-sigma boxes around that centre."""
-    members = box_members(detections, boxes, extra=())
-    wide = box_counts(members, boxes, "wide_count")
-    med = box_medians(members, prefix="centre_")
-    centres = wide.join(med, "box_id", "left").select(
-        "box_id", "wide_count", *[round_half_even(F.col(f"centre_{a}"), FINE_DIGITS).alias(f"centre_{a}")
-                                  for a in AXES])
-    out = centres
-    for n in n_sigmas:
-        sb = sigma_boxes(centres, sigma, n)
-        label = f"count_{int(n) if float(n).is_integer() else n}sigma"
-        cnt = box_counts(box_members(detections, sb, extra=()), centres, label)
-        out = out.join(cnt, "box_id", "left")
-    return out
+    n-sigma boxes around that centre.
+
+    Box catalogues are size-checked, so per-box results are small: the wide
+    counts and medians are computed once from the persisted members, and all
+    n-sigma boxes are counted together in one range join.
+    """
+    spark = detections.sparkSession
+    bounds = boxes_frame(boxes)
+    raw = detections.select("detection_id", *AXES)
+    keyed = fine_keys(raw, extra=()).persist()
+    try:
+        members = keyed.join(bounds, in_box(), "inner").select("box_id", "detection_id", *AXES).persist()
+        wide = {r.box_id: r.n for r in members.groupBy("box_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+        med = {r.box_id: r for r in box_medians(members, prefix="m_").collect()}
+        members.unpersist()
+        ids = [r.box_id for r in boxes.select("box_id").collect()]
+        centres = []
+        for b in ids:
+            m = med.get(b)
+            centres.append((b, None if m is None else [round(m[f"m_{a}"], FINE_DIGITS) + 0.0 for a in AXES]))
+        sb_rows = sigma_boxes(centres, sigma, n_sigmas)
+        counts = {}
+        if sb_rows:
+            sb_schema = T.StructType([T.StructField("box_id", boxes.schema["box_id"].dataType),
+                                      T.StructField("n_sigma", T.DoubleType())]
+                                     + [T.StructField(f"{a}_{s}", T.DoubleType()) for a in AXES for s in ("lo", "hi")])
+            sb = F.broadcast(spark.createDataFrame(sb_rows, sb_schema))
+            for r in (keyed.join(sb, in_box(), "inner").groupBy("box_id", "n_sigma")
+                      .agg(F.count(F.lit(1)).alias("n")).collect()):
+                counts[(r.box_id, r.n_sigma)] = r.n
+    finally:
+        keyed.unpersist()
+    out_rows = []
+    for b, centre in centres:
+        row = [b, int(wide.get(b, 0)), *(centre if centre else [None] * len(AXES))]
+        row += [int(counts.get((b, float(n)), 0)) for n in n_sigmas]
+        out_rows.append(tuple(row))
+    schema = T.StructType([T.StructField("box_id", boxes.schema["box_id"].dataType),
+                           T.StructField("wide_count", T.LongType()),
+                           *[T.StructField(f"centre_{a}", T.DoubleType()) for a in AXES],
+                           *[T.StructField(_sigma_label(n), T.LongType()) for n in n_sigmas]])
+    return spark.createDataFrame(out_rows, schema)

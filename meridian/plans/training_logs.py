@@ -44,8 +44,8 @@ def latest_fit_history(spark: SparkSession, base: str) -> DataFrame:
 def smoothed_history(spark: SparkSession, base: str) -> DataFrame:
     """Latest records with both error curves smoothed per run."""
     latest = latest_fit_history(spark, base).select("run_id", "epoch", "mae", "val_mae")
-    out = savgol_smooth(latest, ["run_id"], "epoch", "mae", "smooth_mae", WINDOW, ORDER)
-    out = savgol_smooth(out, ["run_id"], "epoch", "val_mae", "smooth_val_mae", WINDOW, ORDER)
+    out = savgol_smooth(latest, ["run_id"], "epoch", ["mae", "val_mae"], ["smooth_mae", "smooth_val_mae"],
+                        WINDOW, ORDER)
     return out.select("run_id", "epoch", "mae", "val_mae", "smooth_mae", "smooth_val_mae")
 
 
