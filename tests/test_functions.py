@@ -81,3 +81,16 @@ def test_parse_finite_double(spark):
     got = [r[0] for r in df.select(parse_finite_double("t")).collect()]
     assert got == [1.5, -2000.0, 0.5, None, None, None, None, None, None, None, None]
     assert _one(spark, F.lit(1.0), 0.0) == 1.0
+
+
+def test_round_half_even_next_to_half_way_points(spark):
+    import random
+    random.seed(11)
+    values = []
+    for _ in range(3000):
+        tie = (2 * random.randint(-10**9, 10**9) + 1) / 2e5
+        values += [tie, math.nextafter(tie, math.inf), math.nextafter(tie, -math.inf)]
+    values += [2.0 ** 53 / 1e5 + 0.5, 1e12 + 0.123456, -9.87654321e10]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(round_half_even("x", 5)).collect()]
+    assert got == [round(v, 5) + 0.0 for v in values]
