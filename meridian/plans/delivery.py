@@ -118,6 +118,24 @@ def top_delivery_zones(spark: SparkSession, base: str, table_name: str | None =
             .select("rank", "zip", "min_distance", "total_quantity"))
 
 
+BAND_M = 25000.0
+
+
+def delivery_distance_bands(spark: SparkSession, base: str, band_m: float = BAND_M) -> DataFrame:
+    """Demand by distance band (25 km wide) within the 100 km radius of the depot:
+    customer listings, distinct zones, joined lines and units per band, to
+    see how demand falls off with distance when choosing a service radius."""
+    rows = delivery_radius_rows(spark, base)
+    demand = _customer_demand(spark, base)
+    band = F.floor(F.col("distance") / F.lit(band_m)).cast("int")
+    return (rows.join(demand, "customer_id", "left")
+            .groupBy((band * F.lit(int(band_m))).alias("band_start_m"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_distinct("zip").alias("zones"),
+                 F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+                 F.sum("quantity").cast("bigint").alias("total_quantity")))
+
+
 def zone_demand(spark: SparkSession, base: str) -> DataFrame:
     """Per zip, over all geocoded customers: nearest distance to the depot,
     total quantity and joined line count."""
@@ -321,3 +339,14 @@ SELECT d.depot_id, coalesce(cc.customers, 0) AS customers, coalesce(co.orders, 0
 FROM depots d LEFT JOIN cc ON d.depot_id = cc.depot_id LEFT JOIN co ON d.depot_id = co.depot_id
 LEFT JOIN cq ON d.depot_id = cq.depot_id
 """
+
+DELIVERY_DISTANCE_BANDS_SQL = f"""
+WITH r AS ({DELIVERY_RADIUS_SQL}),
+q AS (SELECT o.customer_id, CAST(sum(d.quantity_ordered) AS BIGINT) AS qty, count(*) AS lines
+      FROM shop_orders o JOIN {_DISTINCT_DETAILS} d ON o.order_id = d.order_id GROUP BY o.customer_id)
+SELECT CAST(floor(r.distance / 25000.0) AS INTEGER) * 25000 AS band_start_m, count(*) AS customers,
+       count(DISTINCT r.zip) AS zones, CAST(coalesce(sum(q.lines), 0) AS BIGINT) AS lines,
+       CAST(sum(q.qty) AS BIGINT) AS total_quantity
+FROM r LEFT JOIN q ON r.customer_id = q.customer_id
+GROUP BY 1
+"""

@@ -201,6 +201,14 @@ def candidate_refinement(spark: SparkSession, base: str) -> DataFrame:
         "box_id", "wide_count", *[f"centre_{a}" for a in AXES], "count_3sigma", "count_1sigma")
 
 
+def box_key_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Per search box and fine key inside it: timed detections, first and last
+    time and the mean gap, the period estimate the time lists are read for."""
+    members = box_members(_detections(spark, base), _boxes(spark, base)).filter(F.col("time").isNotNull())
+    return cell_stats(members, keys=("box_id", *AXES)).select(
+        "box_id", *AXES, F.col("timed_count"), "first_time", "last_time", "mean_gap")
+
+
 def _report_line(df: DataFrame) -> DataFrame:
     times = F.array_join(F.transform("times", lambda t: shortest_repr(t)), ", ")
     line = F.concat(F.lit("("), shortest_repr("frequency"), F.lit(", "), shortest_repr("ascension"),
@@ -388,6 +396,13 @@ SELECT box_id, frequency, ascension, declination, count(*) AS blip_count, list(t
 FROM {_MEMBERS} m WHERE time IS NOT NULL GROUP BY box_id, frequency, ascension, declination
 """
 
+BOX_KEY_PERIODS_SQL = f"""
+SELECT box_id, frequency, ascension, declination, count(*) AS timed_count, min(time) AS first_time,
+       max(time) AS last_time,
+       CASE WHEN count(*) >= 2 THEN (max(time) - min(time)) / (count(*) - 1) END AS mean_gap
+FROM {_MEMBERS} m WHERE time IS NOT NULL GROUP BY box_id, frequency, ascension, declination
+"""
+
 BOX_MEDIAN_CENTRES_SQL = f"""
 SELECT b.box_id, count(m.detection_id) AS blip_count, median(m.frequency) AS median_frequency,
        median(m.ascension) AS median_ascension, median(m.declination) AS median_declination

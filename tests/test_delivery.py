@@ -16,6 +16,7 @@ CASES = [
     (delivery.top_zones_per_depot, delivery.TOP_ZONES_PER_DEPOT_SQL),
     (delivery.nearest_depot, delivery.NEAREST_DEPOT_SQL),
     (delivery.depot_demand_summary, delivery.DEPOT_DEMAND_SUMMARY_SQL),
+    (delivery.delivery_distance_bands, delivery.DELIVERY_DISTANCE_BANDS_SQL),
 ]
 
 

@@ -28,6 +28,7 @@ CASES = [
     (signals.box_median_centres, signals.BOX_MEDIAN_CENTRES_SQL),
     (signals.candidate_refinement, signals.CANDIDATE_REFINEMENT_SQL),
     (signals.signal_search_job, signals.STRONGEST_SOURCE_SQL),
+    (signals.box_key_periods, signals.BOX_KEY_PERIODS_SQL),
 ]
 
 
