@@ -87,3 +87,21 @@ def test_latest_record_after_restart(spark, tmp_base):
     assert summary[2].best_val_mae is None
     first = {r.run_id: r for r in training_logs.mae_threshold_epoch(spark, base).collect()}
     assert first[1].first_epoch_mae == 2 and first[1].first_epoch_smooth_val is None
+
+
+def test_savgol_chunks_join_seamlessly(spark):
+    import numpy as np
+    from meridian.operators.series import savgol_smooth
+    rng = np.random.default_rng(4)
+    vals = rng.normal(size=700).cumsum()
+    rows = [(1, e, float(v)) for e, v in enumerate(vals)] + [(2, e, float(e % 7)) for e in range(60)]
+    df = spark.createDataFrame(rows, "run bigint, epoch int, v double")
+    whole = {(r.run, r.epoch): r.s for r in savgol_smooth(df, ["run"], "epoch", "v", "s", chunk=10000).collect()}
+    cut = {(r.run, r.epoch): r.s for r in savgol_smooth(df, ["run"], "epoch", "v", "s", chunk=60).collect()}
+    assert set(whole) == set(cut) and len(whole) == 760
+    for k in whole:
+        assert cut[k] == pytest.approx(whole[k], rel=1e-12, abs=1e-12)
+    w = np.array(savgol_weights(51, 3))
+    assert whole[(1, 300)] == pytest.approx(float(w[25] @ vals[275:326]), rel=1e-9)
+    assert whole[(1, 3)] == pytest.approx(float(w[3] @ vals[0:51]), rel=1e-9)
+    assert whole[(1, 699)] == pytest.approx(float(w[50] @ vals[649:700]), rel=1e-9)
