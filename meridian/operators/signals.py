@@ -23,6 +23,11 @@ CELL_DIGITS = 0
 FINE_DIGITS = 5
 # Search-box tables are small catalogues; broadcasting them is allowed up to this size.
 MAX_BROADCAST_BOXES = 100000
+# Up to this many boxes every detection is tested against every box; above
+# it, boxes are replicated into frequency buckets and joined on the bucket.
+NESTED_LOOP_BOXES = 64
+# Most replicated box rows the bucketed box table may hold.
+MAX_BUCKET_ROWS = 2000000
 
 
 def distinct_detections(df: DataFrame, id_col: str = "detection_id") -> DataFrame:
@@ -91,7 +96,7 @@ def boxes_frame(boxes: DataFrame) -> DataFrame:
     """Search boxes with ``box_id`` and ``<axis>_lo``/``<axis>_hi`` bounds, size-checked
     for broadcasting."""
     cols = ["box_id", *[f"{a}_{s}" for a in AXES for s in ("lo", "hi")]]
-    return bounded_broadcast(boxes.select(*cols), MAX_BROADCAST_BOXES)
+    return bounded_broadcast(boxes.select(*cols), MAX_BROADCAST_BOXES, required=True)
 
 
 def in_box(axes_prefix: str = "") -> Column:
@@ -125,13 +130,44 @@ def envelope_filter(df: DataFrame, boxes: DataFrame, slack: float = 1e-5) -> Dat
 def box_members(detections: DataFrame, boxes: DataFrame, extra: Sequence[str] = ("time",)) -> DataFrame:
     """(box_id, detection) for every box holding the detection's fine key.
 
-    A range join against the broadcast box table (a nested-loop join over a
-    proven-small side); both ends inclusive, inverted boxes hold nothing.
+    A range join against the broadcast box table; both ends inclusive,
+    inverted boxes hold nothing.
     """
     b = boxes_frame(boxes)
     raw = envelope_filter(detections.select("detection_id", *AXES, *extra), b)
     keyed = fine_keys(raw, extra)
-    return keyed.join(b, in_box(), "inner").select("box_id", "detection_id", *AXES, *extra)
+    return range_join_boxes(keyed, b).select("box_id", "detection_id", *AXES, *extra)
+
+
+def range_join_boxes(keyed: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Join keyed detections to every box that holds them.
+
+    Few boxes: a broadcast nested-loop join (rows x boxes tests).  Many boxes:
+    each box is replicated into the frequency buckets it overlaps (the bucket
+    width grows until the replicated table fits its bound), detections join
+    on their own bucket, and the exact inclusive test runs on the candidates
+    only, so the work no longer grows with the number of boxes.
+    """
+    n = boxes.limit(MAX_BROADCAST_BOXES + 1).count()
+    if n > MAX_BROADCAST_BOXES:
+        raise ValueError(f"more than {MAX_BROADCAST_BOXES} search boxes")
+    if n <= NESTED_LOOP_BOXES:
+        return keyed.join(boxes, in_box(), "inner")
+    rows = boxes.collect()
+    spans = [(r["frequency_lo"], r["frequency_hi"]) for r in rows if r["frequency_lo"] <= r["frequency_hi"]]
+    widths = sorted(hi - lo for lo, hi in spans) or [1.0]
+    width = max(widths[len(widths) // 2], 1e-3)
+    while sum(int(hi // width) - int(lo // width) + 1 for lo, hi in spans) > MAX_BUCKET_ROWS:
+        width *= 2
+    def bucket(c):
+        return F.floor(c / F.lit(width)).cast("long")
+
+    b = (boxes.filter(F.col("frequency_lo") <= F.col("frequency_hi"))
+         .withColumn("_bucket", F.explode(F.sequence(bucket(F.col("frequency_lo")), bucket(F.col("frequency_hi"))))))
+    return (keyed.withColumn("_bucket", bucket(F.col("frequency")))
+            .join(F.broadcast(b), "_bucket", "inner")
+            .filter(in_box())
+            .drop("_bucket"))
 
 
 def box_counts(members: DataFrame, boxes: DataFrame, count_col: str = "blip_count") -> DataFrame:
@@ -186,7 +222,7 @@ def refine_boxes(detections: DataFrame, boxes: DataFrame, sigma: float = 0.1,
     raw = detections.select("detection_id", *AXES)
     keyed = fine_keys(raw, extra=()).persist()
     try:
-        members = keyed.join(bounds, in_box(), "inner").select("box_id", "detection_id", *AXES).persist()
+        members = range_join_boxes(keyed, bounds).select("box_id", "detection_id", *AXES).persist()
         wide = {r.box_id: r.n for r in members.groupBy("box_id").agg(F.count(F.lit(1)).alias("n")).collect()}
         med = {r.box_id: r for r in box_medians(members, prefix="m_").collect()}
         members.unpersist()
@@ -202,7 +238,7 @@ def refine_boxes(detections: DataFrame, boxes: DataFrame, sigma: float = 0.1,
                                       T.StructField("n_sigma", T.DoubleType())]
                                      + [T.StructField(f"{a}_{s}", T.DoubleType()) for a in AXES for s in ("lo", "hi")])
             sb = F.broadcast(spark.createDataFrame(sb_rows, sb_schema))
-            for r in (keyed.join(sb, in_box(), "inner").groupBy("box_id", "n_sigma")
+            for r in (range_join_boxes(keyed, sb).groupBy("box_id", "n_sigma")
                       .agg(F.count(F.lit(1)).alias("n")).collect()):
                 counts[(r.box_id, r.n_sigma)] = r.n
     finally:

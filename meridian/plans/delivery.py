@@ -157,7 +157,7 @@ def customer_order_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def zone_depot_distances(spark: SparkSession, base: str) -> DataFrame:
     """Distance from every zone listing to every depot, and whether it is in range."""
-    depots = bounded_broadcast(_depots(spark, base), MAX_BROADCAST_DEPOTS)
+    depots = bounded_broadcast(_depots(spark, base), MAX_BROADCAST_DEPOTS, required=True)
     pairs = _zones(spark, base).crossJoin(depots)
     dist = sphere_distance(F.col("lng"), F.col("lat"), F.col("d_lng"), F.col("c_lat"))
     return (pairs.withColumn("distance", dist)
@@ -200,7 +200,7 @@ def top_zones_per_depot(spark: SparkSession, base: str) -> DataFrame:
 
 def nearest_depot(spark: SparkSession, base: str) -> DataFrame:
     """Each geocoded customer listing with its nearest depot (ties: smaller id)."""
-    depots = bounded_broadcast(_depots(spark, base), MAX_BROADCAST_DEPOTS)
+    depots = bounded_broadcast(_depots(spark, base), MAX_BROADCAST_DEPOTS, required=True)
     zones = _zones(spark, base).filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
     dist = sphere_distance(F.col("lng"), F.col("lat"), F.col("d_lng"), F.col("c_lat"))
     best = (zones.crossJoin(depots)

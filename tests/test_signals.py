@@ -125,3 +125,17 @@ def test_sketches_close_to_exact(spark, sf001):
     exact_med = {r.box_id: r for r in signals.box_median_centres(spark, sf001).collect()}
     approx = {r.box_id: r for r in signals.approx_box_medians(spark, sf001).collect()}
     assert {k: v.blip_count for k, v in approx.items()} == {k: v.blip_count for k, v in exact_med.items()}
+
+
+def test_bucketed_box_join_equals_nested_loop(spark, sf001, monkeypatch):
+    from meridian.operators import signals as ops
+    from meridian.plans.signals import _boxes, _detections
+    boxes = _boxes(spark, sf001)
+    keyed = ops.fine_keys(_detections(spark, sf001).select("detection_id", *ops.AXES, "time"))
+    bounds = boxes.select("box_id", *[f"{a}_{s}" for a in ops.AXES for s in ("lo", "hi")])
+    nested = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
+    monkeypatch.setattr(ops, "NESTED_LOOP_BOXES", 1)
+    bucketed = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
+    monkeypatch.setattr(ops, "MAX_BUCKET_ROWS", 50)
+    coarse = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
+    assert nested == bucketed == coarse and len(nested) > 1000
