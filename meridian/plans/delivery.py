@@ -18,7 +18,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.functions.geo import EARTH_RADIUS_M, sphere_distance
+from meridian.functions.geo import sphere_distance
 from meridian.operators.relational import (
     bounded_broadcast,
     customer_line_totals,
@@ -34,7 +34,7 @@ from meridian.sources.sinks import create_table_as
 
 log = logging.getLogger(__name__)
 
-# The reference depot (longitude, latitude) and its service radius in metres.
+# The default depot (longitude, latitude) and its service radius in metres.
 DEPOT_LNG = -71.10253
 DEPOT_LAT = 42.36224
 RADIUS_M = 100000.0
