@@ -139,3 +139,35 @@ def test_bucketed_box_join_equals_nested_loop(spark, sf001, monkeypatch):
     monkeypatch.setattr(ops, "MAX_BUCKET_ROWS", 50)
     coarse = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
     assert nested == bucketed == coarse and len(nested) > 1000
+
+
+def test_gaps_sum_to_span(spark, sf001):
+    spans = {(r.frequency, r.ascension, r.declination): r.last_time - r.first_time
+             for r in signals.cell_mean_gaps(spark, sf001).collect()}
+    sums = (signals.source_time_gaps(spark, sf001).groupBy("frequency", "ascension", "declination")
+            .agg(F.sum("gap").alias("s")).collect())
+    assert sums
+    for r in sums:
+        assert r.s == pytest.approx(spans[(r.frequency, r.ascension, r.declination)], abs=1e-6)
+
+
+def test_edge_source_is_split_by_cells_and_regained_by_refinement(spark, tmp_base):
+    import random
+    random.seed(3)
+    rows, i = [], 0
+    # made-up log: 40 pulses 2.5 s apart on a cell edge (ascension 86.5), plus sparse noise
+    for k in range(40):
+        i += 1
+        rows.append((i, 1, 86.5 + random.gauss(0, 0.1), 68.1 + random.gauss(0, 0.1), 2.5 * k,
+                     4448.0 + random.gauss(0, 0.1), None))
+    for _ in range(200):
+        i += 1
+        rows.append((i, 1, random.uniform(0, 360), random.uniform(-90, 90), random.uniform(0, 100),
+                     random.uniform(1000, 5000), None))
+    boxes = [(1, "wide", 4447.0, 4449.0, 85.0, 88.0, 67.0, 69.0)]
+    base = write_tables(spark, tmp_base, {"detections": (rows, DET), "search_boxes": (boxes, BOX)})
+    best = signals.strongest_source(spark, base).first()
+    assert best.blip_count < 40
+    ref = signals.candidate_refinement(spark, base).first()
+    assert ref.wide_count >= 40 and ref.count_3sigma >= 36 and ref.count_1sigma <= ref.count_3sigma
+    assert abs(ref.centre_ascension - 86.5) < 0.1
