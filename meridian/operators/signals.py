@@ -100,6 +100,7 @@ def boxes_frame(boxes: DataFrame) -> DataFrame:
 
 
 def in_box(axes_prefix: str = "") -> Column:
+    """Every axis between its box's ``lo`` and ``hi``, both ends inclusive."""
     cond = None
     for a in AXES:
         c = F.col(f"{axes_prefix}{a}").between(F.col(f"{a}_lo"), F.col(f"{a}_hi"))
