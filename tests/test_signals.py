@@ -171,3 +171,27 @@ def test_edge_source_is_split_by_cells_and_regained_by_refinement(spark, tmp_bas
     ref = signals.candidate_refinement(spark, base).first()
     assert ref.wide_count >= 40 and ref.count_3sigma >= 36 and ref.count_1sigma <= ref.count_3sigma
     assert abs(ref.centre_ascension - 86.5) < 0.1
+
+
+def test_approx_box_medians_rank_bound(spark, sf001):
+    import bisect
+    import math as m
+    members = {}
+    for r in duck(sf001).execute(
+            f"SELECT box_id, frequency, ascension, declination FROM {signals._MEMBERS} x").fetchall():
+        members.setdefault(r[0], []).append(r[1:])
+    for row in signals.approx_box_medians(spark, sf001).collect():
+        vals = members.get(row.box_id, [])
+        assert row.blip_count == len(vals)
+        if not vals:
+            assert row.median_frequency is None
+            continue
+        n = len(vals)
+        for i, axis in enumerate(("frequency", "ascension", "declination")):
+            column = sorted(v[i] for v in vals)
+            got = row[f"median_{axis}"]
+            lo, hi = bisect.bisect_left(column, got), bisect.bisect_right(column, got)
+            assert lo < hi, "reported value is not a member value"
+            # the value's 1-based ranks lo+1..hi must reach within ceil(0.01 n) of n / 2
+            c = m.ceil(0.01 * n)
+            assert lo + 1 <= n / 2 + c and hi >= n / 2 - c
