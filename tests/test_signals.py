@@ -120,8 +120,10 @@ def test_sketches_close_to_exact(spark, sf001):
     assert abs(est.distinct_cells - n_cells) <= 0.05 * n_cells
     total = exact.agg(F.sum("blip_count")).first()[0]
     hh = {(r.frequency, r.ascension, r.declination) for r in signals.heavy_hitter_cells(spark, sf001).collect()}
-    must = {(r.frequency, r.ascension, r.declination) for r in exact.collect() if r.blip_count >= 0.005 * total}
+    counts = {(r.frequency, r.ascension, r.declination): r.blip_count for r in exact.collect()}
+    must = {k for k, v in counts.items() if v >= 0.005 * total}
     assert must <= hh
+    assert all(counts[k] >= 0.004 * total for k in hh)
     exact_med = {r.box_id: r for r in signals.box_median_centres(spark, sf001).collect()}
     approx = {r.box_id: r for r in signals.approx_box_medians(spark, sf001).collect()}
     assert {k: v.blip_count for k, v in approx.items()} == {k: v.blip_count for k, v in exact_med.items()}
