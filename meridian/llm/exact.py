@@ -11,6 +11,7 @@ from meridian.llm.storage import stored
 from meridian.session import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SPLITTER_CHARS = 48
 
 
 def folded(text: Column) -> Column:
@@ -25,8 +26,8 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Every row of ``docs`` with the group of equal texts it belongs to.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty.
-    Sampled splitters range-partition the whole folded texts, each partition is
-    sorted, and neighbours are compared in full.  A text's copies are dealt over
+    Sampled splitters range-partition the folded texts, each partition is sorted,
+    and neighbours are compared in full.  A text's copies are dealt over
     sub-keys, so one text with a large share of all rows fills many partitions;
     only per-sub-key summaries meet again.
 
@@ -43,9 +44,12 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
                        F.struct(*[F.col(c) for c in carry], F.lit(0).alias("_none")).alias("_row"))
     sub_key = F.pmod(F.xxhash64("_id"), F.lit(spread))
-    dealt = (rows.repartitionByRange(folded(F.col("_text")), sub_key)
-             .select("_id", "_row", folded(F.col("_text")).alias("_folded"), sub_key.alias("_sub")))
-    equal = Window.partitionBy("_folded", "_sub")
+    # the splitters reach the Spark driver, so they hold only how a text begins, and its sub-key
+    start = folded(F.substring("_text", 1, SPLITTER_CHARS))
+    dealt = (rows.repartitionByRange(start, sub_key)
+             .select("_id", "_row", start.alias("_start"), folded(F.col("_text")).alias("_folded"),
+                     sub_key.alias("_sub")))
+    equal = Window.partitionBy("_start", "_folded", "_sub")
     order = F.col("_id").desc_nulls_last() if keep == "largest" else F.col("_id").asc_nulls_last()
     local = stored(
         dealt.withColumn("_place", F.row_number().over(equal.orderBy(order)))
