@@ -153,11 +153,30 @@ def mark_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         F.col("id").eqNullSafe(component).alias("kept"))
 
 
+def _likely_among(texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """``texts`` without most rows whose id is not a ``node`` of ``members``, so that their text is not shuffled.
+
+    The ids' hashes set bits of a bitmap of at most 2^29 bits (64 MB), which is small enough to broadcast
+    at any size; a row whose bit happens to be set only travels in vain."""
+    slots = 1 << min(29, max(15, (8 * count).bit_length()))
+
+    def slot(column):
+        return F.pmod(F.xxhash64(column), F.lit(slots)) + 1
+
+    bitmap = members.groupBy(F.bitmap_bucket_number(slot("node")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("node"))).alias("_bits"))
+    place = F.bitmap_bit_position(slot("id"))
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), (place % 8).cast("int"))) != 0
+    return (texts.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot("id")) == F.col("_bucket"))
+            .filter(is_set).select(texts.columns))
+
+
 def _compare(texts: DataFrame, members: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Exact links inside candidate groups; ``members`` has ``node``, ``component`` and ``n_shingles``."""
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    volume = members.agg(F.sum("n_shingles")).first()[0] or 0
+    count, volume = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     bundles = 1 + volume // BLOCK_SHINGLES  # small groups travel together
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     others = F.filter(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda j: j != F.col("own"))
@@ -166,7 +185,7 @@ def _compare(texts: DataFrame, members: DataFrame, width: int, similarity: Fract
         F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("component"), F.lit(bundles))))
         .otherwise(F.transform(others, lambda j: F.xxhash64("component", F.least("own", j), F.greatest("own", j))))
         .alias("cells")))
-    full = texts.join(placed, "id").select("id", "text", "candidate_group", "cells").mapInArrow(
+    full = _likely_among(texts, members, count).join(placed, "id").select("id", "text", "candidate_group", "cells").mapInArrow(
         lambda batches: _shingle_sets(batches, width),
         "id bigint, candidate_group bigint, cells array<bigint>, shingles array<bigint>")
     return (full.select("id", "candidate_group", F.explode("cells").alias("cell"), "shingles")
