@@ -1,7 +1,8 @@
 """Toxicity as an ordered severity: cumulative-link regression over sparse word features.
 
-A feature is a word's first few bytes (A-Z folded), present in a text or not, so
-inflected and joined forms of a word share features.  All severity thresholds
+A feature is a word's first few bytes (A-Z folded), so inflected and joined forms
+of a word share features.  It counts as present and, separately, as repeated: a
+harmless text may hold such a beginning once by chance.  All severity thresholds
 share the features' weights.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from meridian.llm.words import SPACE, mixed, stream, text_bytes
 from meridian.session import read_table
 
-BEGINNINGS = (4, 5, 6, 7)  # bytes of a word that make features
+BEGINNINGS = (4, 5, 6, 7, 8, 9)  # bytes of a word that make features
 BLOCK_TEXTS = 64
 FEATURES = 1024  # most telling features kept
 LEAST_EVIDENCE = 20.0  # chi-square of a feature against the toxic label
@@ -32,8 +33,9 @@ _LETTERS[65:91] = _LETTERS[97:123]
 @dataclass(frozen=True)
 class SeverityModel:
     features: np.ndarray  # sorted hashes
-    weights: np.ndarray
+    weights: np.ndarray  # of each feature's presence and, in every second place, of its repetition
     thresholds: np.ndarray  # rising; one less than there are grades
+    cut: float  # score from which a text counts as toxic
 
     def at_least(self, score: np.ndarray) -> np.ndarray:
         """Probability of each grade from 1 on or a graver one, a column per grade."""
@@ -62,45 +64,55 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
             value = value * np.uint64(0x9E3779B97F4A7C15) + _LETTERS[part[starts + i]]
             if i + 1 in BEGINNINGS:
                 numbers.append(texts)
-                hashes.append(mixed(value + np.uint64(i)))
+                hashes.append(mixed(value + np.uint64(i)) & ~np.uint64(1))
         yield first, last, np.concatenate(numbers), np.concatenate(hashes)
 
 
-def _known(hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the hashes that are features, and which features they are."""
+def _present(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different features: the text numbers, and the hashes with the lowest bit set where repeated."""
+    order = np.lexsort((hashes, texts))
+    texts, hashes = texts[order], hashes[order]
+    new = np.ones(len(texts), bool)
+    new[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
+    first = np.flatnonzero(new)
+    again = first[np.diff(np.append(first, len(texts))) > 1]
+    return np.concatenate([texts[first], texts[again]]), np.concatenate([hashes[first], hashes[again] | np.uint64(1)])
+
+
+def _columns(texts: np.ndarray, hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The model's columns that each text fills: text numbers and column numbers."""
     if not len(features):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     likely = np.zeros(1 << 16, bool)
     likely[features >> np.uint64(48)] = True
     at = np.flatnonzero(likely[hashes >> np.uint64(48)])
-    place = np.minimum(np.searchsorted(features, hashes[at]), len(features) - 1)
-    exact = features[place] == hashes[at]
-    return at[exact], place[exact]
+    known = features[np.minimum(np.searchsorted(features, hashes[at]), len(features) - 1)] == hashes[at]
+    texts, hashes = _present(texts[at[known]], hashes[at[known]])
+    repeated = hashes & np.uint64(1)
+    return texts, 2 * np.searchsorted(features, hashes - repeated) + repeated.astype(np.int64)
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column(0).to_numpy(zero_copy_only=False) > 0
-        found = []
-        for first, _, texts, hashes in text_features(batch.column(1)):
-            own = np.unique(np.stack([hashes, (texts + first).astype(np.uint64)]), axis=1)
-            found.append(own)
-        hashes, texts = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.uint64)
+        found = [(texts + first, hashes) for first, _, own, every in text_features(batch.column(1))
+                 for texts, hashes in [_present(own, every)]]
+        texts, hashes = (np.concatenate([f[i] for f in found]) for i in (0, 1))
         features, place = np.unique(hashes, return_inverse=True)
-        bad = np.bincount(place, weights=toxic[texts.astype(np.int64)], minlength=len(features))
+        bad = np.bincount(place, weights=toxic[texts], minlength=len(features))
         yield pa.RecordBatch.from_arrays(
             [pa.array(features.view(np.int64)), pa.array(np.bincount(place, minlength=len(features)).astype(np.int64)),
              pa.array(bad.astype(np.int64))], names=["feature", "texts", "toxic_texts"])
 
 
-def _present(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _filled(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for first, last, texts, hashes in text_features(batch.column(1)):
-            at, place = _known(hashes, features)
-            rows += [np.unique(place[texts[at] == i]).tolist() for i in range(last - first)]
+            own, columns = _columns(texts, hashes, features)
+            rows += [columns[own == i].tolist() for i in range(last - first)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))],
-                                         names=["grade", "present"])
+                                         names=["grade", "filled"])
 
 
 def fit_severity(graded: DataFrame, grade_col: str = "grade", text_col: str = "text") -> SeverityModel:
@@ -114,24 +126,34 @@ def fit_severity(graded: DataFrame, grade_col: str = "grade", text_col: str = "t
     counts = texts.mapInArrow(_count_features, "feature bigint, texts bigint, toxic_texts bigint")
     n, toxic = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0))).first()
     if not 0 < toxic < n:
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0]))
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0]), np.inf)
     both, one = F.col("texts"), F.col("toxic_texts")
     surplus = one - both * F.lit(toxic / n)
     chi_square = surplus * surplus / (both * (1 - both / F.lit(n + 1.0)) * F.lit(toxic / n * (1 - toxic / n)))
     best = (counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("toxic_texts").alias("toxic_texts"))
             .filter(surplus > 0).filter(chi_square >= LEAST_EVIDENCE)
             .orderBy(chi_square.desc(), "feature").limit(FEATURES).collect())
-    features = np.sort(np.array([r["feature"] for r in best], dtype=np.int64).view(np.uint64))
-    rows = texts.mapInArrow(lambda batches: _present(batches, features), "grade int, present array<int>").collect()
-    has = np.zeros((len(rows), len(features)), np.float32)
+    features = np.unique(np.array([r["feature"] for r in best], dtype=np.int64).view(np.uint64) & ~np.uint64(1))
+    rows = texts.mapInArrow(lambda batches: _filled(batches, features), "grade int, filled array<int>").collect()
+    has = np.zeros((len(rows), 2 * len(features)), np.float32)
     for i, row in enumerate(rows):
-        has[i, row["present"]] = 1
+        has[i, row["filled"]] = 1
     grades = np.array([r["grade"] for r in rows])
     if grades.max() == 1:
         held = has.sum(axis=1)
         grades = np.where(grades == 1, 1 + np.searchsorted(np.quantile(held[grades == 1], [1 / 3, 2 / 3]), held), 0)
     weights, thresholds = _fit_cumulative(has, grades)
-    return SeverityModel(features, weights, thresholds)
+    return SeverityModel(features, weights, thresholds, _best_cut(has @ weights, grades > 0))
+
+
+def _best_cut(score: np.ndarray, toxic: np.ndarray) -> float:
+    """The score that parts toxic from clean with the least share of misses and false alarms, in the middle
+    of the gap to the next lower score."""
+    values, place = np.unique(score, return_inverse=True)
+    missed = np.concatenate([[0], np.cumsum(np.bincount(place, weights=toxic))]) / toxic.sum()
+    alarms = 1 - np.concatenate([[0], np.cumsum(np.bincount(place, weights=~toxic))]) / (~toxic).sum()
+    best = int(np.argmin((missed + alarms)[1:-1])) + 1 if len(values) > 1 else 0
+    return float((values[best - 1] + values[best]) / 2) if best else np.inf
 
 
 def _fit_cumulative(has: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,18 +175,16 @@ def _fit_cumulative(has: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``severity`` (the expected grade) and ``toxic`` (a grade of 1 or more is the likelier case)
+    """``id_col``, ``severity`` (the expected grade) and ``toxic`` (the score reaches the model's cut)
     for every row.  Null and empty texts are scored as texts without features."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = np.zeros(batch.num_rows)
             for first, _, texts, hashes in text_features(batch.column(1)):
-                at, place = _known(hashes, model.features)
-                own = np.unique(np.stack([texts[at], place]), axis=1)
-                np.add.at(score, first + own[0], model.weights[own[1]])
-            at_least = model.at_least(score)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(at_least.sum(axis=1)),
-                                              pa.array(at_least[:, 0] >= 0.5)], names=["id", "severity", "toxic"])
+                own, columns = _columns(texts, hashes, model.features)
+                np.add.at(score, first + own, model.weights[columns])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.at_least(score).sum(axis=1)),
+                                              pa.array(score >= model.cut)], names=["id", "severity", "toxic"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
