@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ def folded(text: Column) -> Column:
 
 
 def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          carry: Sequence[str] = (), keep: str = "smallest") -> DataFrame:
+                          keep: str = "smallest", with_rows: bool = False) -> DataFrame:
     """Every row of ``docs`` with the group of equal texts it belongs to.
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty.
@@ -31,9 +29,10 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sub-keys, so one text with a large share of all rows fills many partitions;
     only per-sub-key summaries meet again.
 
-    Returns ``id_col``, the ``carry`` columns, ``keep_id`` (the smallest id of the
-    group, or the largest with ``keep='largest'``), ``group_size``, ``kept`` (true
-    for exactly one row of each group, also when ids repeat) and ``text_sha256``.
+    Returns ``id_col``, ``keep_id`` (the smallest id of the group, or the largest with
+    ``keep='largest'``), ``group_size``, ``kept`` (true for exactly one row of each
+    group, also when ids repeat) and ``text_sha256``; ``with_rows`` adds the whole
+    given row as the struct column ``row``.
     Rows with a null id are kept only when the whole group has no id.  An empty
     table gives an empty result.
     """
@@ -42,7 +41,7 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     best = F.max if keep == "largest" else F.min
     spread = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                       F.struct(*[F.col(c) for c in carry], F.lit(0).alias("_none")).alias("_row"))
+                       (F.struct(*docs.columns) if with_rows else F.lit(None).cast("string")).alias("_row"))
     sub_key = F.pmod(F.xxhash64("_id"), F.lit(spread))
     # the splitters reach the Spark driver, so they hold only how a text begins, and its sub-key
     start = folded(F.substring("_text", 1, SPLITTER_CHARS))
@@ -62,13 +61,18 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = local.join(several, F.col("_digest") == F.col("_group"), "left")
     single = F.col("group_size").isNull()
     return joined.select(
-        F.col("_id").alias(id_col), *[F.col("_row")[c].alias(c) for c in carry],
+        F.col("_id").alias(id_col), *[F.col("_row").alias("row")] * with_rows,
         F.when(single, F.col("_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
         (single | ((F.col("_place") == 1) & F.col("_id").eqNullSafe(F.col("keep_id")))).alias("kept"),
         F.col("_digest").alias("text_sha256"))
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of each group of equal texts, the one with the smallest id."""
+    return mark_exact_duplicates(docs, id_col, text_col, with_rows=True).filter("kept").select("row.*")
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each document the copy that stays, the number of its copies and the digest of its folded text."""
     return mark_exact_duplicates(read_table(spark, tables_dir, "documents"), keep="largest")

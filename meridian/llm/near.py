@@ -153,6 +153,14 @@ def mark_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                         F.col("id").eqNullSafe(component).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                         similarity: Fraction = Fraction(4, 5)) -> DataFrame:
+    """``docs`` with one document of each near-duplicate component, the one with the smallest id."""
+    dropped = (mark_near_duplicates(docs, id_col, text_col, width, similarity)
+               .filter("NOT kept").select(F.col(id_col).alias("_dropped")).distinct())
+    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+
+
 def _likely_among(texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """``texts`` without most rows whose id is not a ``node`` of ``members``, so that their text is not shuffled.
 

@@ -174,15 +174,20 @@ def _fit_cumulative(has: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np
     return values[:has.shape[1]], np.maximum.accumulate(values[has.shape[1]:])
 
 
+def _scores(texts: pa.Array, model: SeverityModel) -> np.ndarray:
+    score = np.zeros(len(texts))
+    for first, _, own, hashes in text_features(texts):
+        own, columns = _columns(own, hashes, model.features)
+        np.add.at(score, first + own, model.weights[columns])
+    return score
+
+
 def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``severity`` (the expected grade) and ``toxic`` (the score reaches the model's cut)
     for every row.  Null and empty texts are scored as texts without features."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = np.zeros(batch.num_rows)
-            for first, _, texts, hashes in text_features(batch.column(1)):
-                own, columns = _columns(texts, hashes, model.features)
-                np.add.at(score, first + own, model.weights[columns])
+            score = _scores(batch.column(1), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.at_least(score).sum(axis=1)),
                                               pa.array(score >= model.cut)], names=["id", "severity", "toxic"])
 
@@ -191,6 +196,12 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
             .mapInArrow(run, f"id {kind}, severity double, toxic boolean").withColumnRenamed("id", id_col))
 
 
+def drop_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text the model finds toxic."""
+    is_toxic = F.arrow_udf(lambda texts: pa.array(_scores(texts, model) >= model.cut), "boolean")
+    return docs.filter(~is_toxic(text_col))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``grade`` and ``text`` of at most ``LABELLED`` labelled documents, chosen by a hash of their ids."""
     chosen = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
