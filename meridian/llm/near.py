@@ -161,7 +161,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
 
 
-def _likely_among(texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
+def likely_among(texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """``texts`` without most rows whose id is not a ``node`` of ``members``, so that their text is not shuffled.
 
     The ids' hashes set bits of a bitmap of at most 2^29 bits (64 MB), which is small enough to broadcast
@@ -193,7 +193,7 @@ def _compare(texts: DataFrame, members: DataFrame, width: int, similarity: Fract
         F.when(F.col("blocks") == 1, F.array(F.pmod(F.xxhash64("component"), F.lit(bundles))))
         .otherwise(F.transform(others, lambda j: F.xxhash64("component", F.least("own", j), F.greatest("own", j))))
         .alias("cells")))
-    full = _likely_among(texts, members, count).join(placed, "id").select("id", "text", "candidate_group", "cells").mapInArrow(
+    full = likely_among(texts, members, count).join(placed, "id").select("id", "text", "candidate_group", "cells").mapInArrow(
         lambda batches: _shingle_sets(batches, width),
         "id bigint, candidate_group bigint, cells array<bigint>, shingles array<bigint>")
     return (full.select("id", "candidate_group", F.explode("cells").alias("cell"), "shingles")
