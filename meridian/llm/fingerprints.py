@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meridian.llm.minhash import minima
 from meridian.llm.words import shingle_hashes, text_groups, word_hashes
@@ -18,7 +19,7 @@ BAND = 8  # bytes of a fingerprint that two likely matches share
 CHANCE = 1 / 256  # share of bytes that agree between unrelated texts
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def fingerprint(texts: pa.Array) -> pa.Array:
     """Fingerprint of each whole text over its five-word shingles (a shorter text is one shingle).
 
@@ -32,7 +33,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     """Estimated Jaccard similarity (0 to 1) of two texts from their fingerprints; null where one is null."""
     known = np.array([a.is_valid and b.is_valid for a, b in zip(one, other)], dtype=bool)

@@ -23,7 +23,7 @@ BEGINNINGS = (4, 5, 6, 7, 8, 9)  # bytes of a word that make features
 BLOCK_TEXTS = 64
 FEATURES = 1024  # most telling features kept
 LEAST_EVIDENCE = 20.0  # chi-square of a feature against the toxic label
-LABELLED = 20_000  # rows that the model is fitted on at most
+LABELLED = 10_000  # rows that the model is fitted on at most
 STEPS, RATE, SHRINKAGE = 400, 0.1, 1e-4
 
 _LETTERS = stream(21, 256)
