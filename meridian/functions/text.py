@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal literal: optional sign, digits with an optional point (or a
 # point followed by digits), optional exponent.  No spaces, no NaN/inf words.
-FINITE_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _MAX_FRACTION_DIGITS = 20
 

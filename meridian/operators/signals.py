@@ -88,7 +88,7 @@ def densest(stats: DataFrame, keys: Sequence[str] = AXES, by: Sequence[str] = ()
     smallest key.  A max-of-struct aggregation: partial, no window, no sort."""
     order = F.struct(F.col("blip_count"), *[(-F.col(k)).alias(f"_n{k}") for k in keys],
                      *[F.col(c) for c in (*keys, *carry)])
-    best = stats.groupBy(*by).agg(F.max(order).alias("_best"))
+    best = stats.groupBy(*by).agg(F.max(order).alias("_best")).filter(F.col("_best").isNotNull())
     return best.select(*by, *[F.col(f"_best.{c}").alias(c) for c in (*keys, "blip_count", *carry)])
 
 
