@@ -129,7 +129,8 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     """``pieces`` with ``sequence_id`` and ``offset``: as few sequences of at most ``capacity`` as can be found.
 
     Pieces are dealt at random over regions of bounded size, which are packed in parallel; then every region
-    releases its emptiest sequences, and these are dealt and packed again, until one region holds them all.
+    releases its emptiest sequences, with at most half of its pieces, and these are dealt and packed again, until
+    one region holds them all.
     So room is wasted in a few sequences of the whole table, not of each region.  Lengths lie between 1 and
     ``capacity``; an empty table gives an empty result."""
     columns = pieces.columns
@@ -150,16 +151,19 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
                   .select("region", F.col("_at.items._piece").alias("_piece"), F.col("_at.items._size").alias("_size"),
                           F.col("_at.places").alias("_bin")))
         own = Window.partitionBy("region", "_bin")
+        emptiest = Window.partitionBy("region").orderBy("_filled", "_bin")
+        # short pieces fill few sequences: at most half of them are released, so every step has fewer than the last
+        few = 2 * F.count(F.lit(1)).over(emptiest) <= F.count(F.lit(1)).over(Window.partitionBy("region"))
         placed = placed.withColumn("_filled", F.sum("_size").over(own)).withColumn(
-            "_emptiness", F.dense_rank().over(Window.partitionBy("region").orderBy("_filled", "_bin")))
-        # 4 bits for the step, 39 for the region, 20 for the sequence in it
-        number = F.lit(len(done) << 59) + F.shiftleft("region", 20) + F.col("_bin")
+            "_released", (F.dense_rank().over(emptiest) <= RELEASED) & few)
+        # 6 bits for the step, 37 for the region, 20 for the sequence in it
+        number = F.lit(len(done) << 57) + F.shiftleft("region", 20) + F.col("_bin")
         placed = stored(placed.withColumn("_place", number), "packing")
         last = regions <= 1
-        done.append(placed if last else placed.filter(F.col("_emptiness") > RELEASED))
+        done.append(placed if last else placed.filter("NOT _released"))
         if last:
             break
-        left = placed.filter(F.col("_emptiness") <= RELEASED).select("_piece", "_size", "_place")
+        left = placed.filter("_released").select("_piece", "_size", "_place")
     whole = done[0]
     for more in done[1:]:
         whole = whole.unionByName(more)

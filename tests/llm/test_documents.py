@@ -5,6 +5,7 @@ import re
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.llm.bpe import default_vocabulary, encode_documents, load_vocabulary
 from meridian.llm.chat import format_turns, marked_turns, read_back, read_turn
@@ -98,6 +99,15 @@ def test_packing_is_gapless_and_tight(spark):
     assert pack(pieces.limit(0), 4096).collect() == []
 
 
+def test_many_short_pieces_are_packed(spark):
+    pieces = spark.range(10000).select("id", F.lit(1).alias("length"))
+    sequences = {}
+    for row in pack(pieces, 4096).collect():
+        sequences.setdefault(row.sequence_id, []).append(row.offset)
+    assert len(sequences) == 3 and sum(map(len, sequences.values())) == 10000
+    assert all(sorted(offsets) == list(range(len(offsets))) for offsets in sequences.values())
+
+
 def test_personal_data(spark):
     # made-up addresses and numbers
     texts = ["write a@b.co, 1.2.3.4 or 256.1.1.1", "card 4111 1111 1111 1111, not 4111 1111 1111 1112",
