@@ -16,6 +16,14 @@ from meridian.session import read_table
 
 CONTEXT_CHARS = 40  # text before a match that may speak for it
 CONTEXT_BONUS = 0.4
+IBAN_COUNTRIES = {  # by the length of their account numbers, spaces left out
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
 
 
 def _digits(match: Column) -> Column:
@@ -44,6 +52,13 @@ def is_iban(match: Column) -> Column:
     return value == 1
 
 
+def _iban_pattern() -> str:
+    """Account numbers of exactly their country's length, so that capitals and digits after one stay outside."""
+    lengths = "|".join(rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                       for length, codes in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{lengths})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``pattern`` finds leftmost non-overlapping matches and never backtracks through a long run of characters;
@@ -67,8 +82,7 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", is_phone, 0.5, "phone|tel|call|mobile|fax"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", is_iban, 0.6,
-         "iban|account|bank"),
+    Kind("iban", _iban_pattern(), is_iban, 0.6, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: F.lit(True), 0.4,
          "ssn|social|security|insurance", least=0.7),
 )

@@ -119,6 +119,16 @@ def test_personal_data(spark):
     assert [r.text for r in mask_personal_data(docs_of(spark, texts[:1])).collect()] == ["write [email], [ip] or 256.1.1.1"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # published example numbers in made-up texts
+    texts = ["GB82WEST12345698765432 BIC: X", "DE89 3704 0044 0532 0130 00 EUR", "pay NO9386011117947 250 now",
+             "DE12 GB82 WEST 1234 5698 7654 32", "GB82WEST12345698765433 BIC"]
+    found = [[texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in
+             find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()]
+    assert found == [["GB82WEST12345698765432"], ["DE89 3704 0044 0532 0130 00"], ["NO9386011117947"],
+                     ["GB82 WEST 1234 5698 7654 32"], []]
+
+
 def test_urls(spark):
     urls = ["http://WWW.example.com/en/1?q", "https://a.example.com/en/1", "http://x.net/es/", "http://xnet/es/",
             "http://a.org/b.net/es/1", "http://spam-farm.org/x", None, "nothing"]
