@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]  # role and text
 Template = Callable[[Sequence[Turn]], str]
 
-CONTEXT = 3  # earlier turns rendered together with a turn, so that long conversations take linear time
+CONTEXT = 3  # earlier turns rendered with a turn by templates that treat each turn alone, which takes linear time
 START, END = "<|im_start|>", "<|im_end|>"
 ROWS = 1000
 
@@ -65,7 +65,8 @@ def _ordered(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", *order)
 
 
-def format_turns(turns: DataFrame, template: Template = marked_turns, learned_role: str = "assistant") -> DataFrame:
+def format_turns(turns: DataFrame, template: Template = marked_turns, learned_role: str = "assistant",
+                 turns_alone: bool | None = None) -> DataFrame:
     """The formatted conversations, a row per turn, to be joined in the order of ``position``.
 
     Columns: ``conv_id``, ``position`` from 0, ``piece``, ``loss_start`` and ``loss_end`` (the part of the piece
@@ -74,7 +75,14 @@ def format_turns(turns: DataFrame, template: Template = marked_turns, learned_ro
 
     Reads ``conv_id``, ``turn``, ``role`` and ``text``.  Turns follow ``turn``; rows with the same turn follow role
     and text, rows without one come first, and repeated rows are turns of their own.  A null role or text is
-    empty, and rows without a ``conv_id`` make one conversation.  Only a few turns are held at a time."""
+    empty, and rows without a ``conv_id`` make one conversation.
+
+    Every turn is rendered after all turns before it, which takes time with the square of a conversation's length.
+    ``turns_alone`` declares that ``template`` writes each turn without regard to the others, as ``marked_turns``
+    does: then a few turns before it are enough, and only these are held.  Unless given, it holds for
+    ``marked_turns`` alone."""
+    alone = template is marked_turns if turns_alone is None else turns_alone
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, position, before = object(), 0, []
         for batch in batches:
@@ -85,7 +93,10 @@ def format_turns(turns: DataFrame, template: Template = marked_turns, learned_ro
                 piece, start, end, rewritten = turn_piece(before, (role, text), template)
                 learned = role == learned_role
                 rows.append((conv, position, piece, start if learned else None, end if learned else None, rewritten))
-                position, before = position + 1, [*before, (role, text)][-CONTEXT:]
+                position += 1
+                before.append((role, text))
+                if alone:
+                    del before[:-CONTEXT]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                 [batch.schema.field(0).type, pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()])],
                 names=["conv_id", "position", "piece", "loss_start", "loss_end", "rewritten"])

@@ -160,6 +160,21 @@ def test_conversations_read_back(spark):
         assert read_turn(marked_turns([(role, text)])) == (role, text)
 
 
+def test_templates_see_all_turns_before(spark):
+    def numbered(turns):
+        if turns[0][0] != "user":
+            raise ValueError("a conversation starts with a user")
+        return "".join(f"[{n}] {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+    # made-up turns
+    turns = [(1, n, ("user", "assistant")[n % 2], f"text {n}") for n in range(8)]
+    formatted = format_turns(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"),
+                             numbered).orderBy("position").collect()
+    assert "".join(r.piece for r in formatted) == numbered([t[2:] for t in turns])
+    assert [r.piece[r.loss_start:r.loss_end] for r in formatted if r.loss_start is not None] == [
+        "text 1", "text 3", "text 5", "text 7"]
+
+
 def test_fingerprints_match_near_texts(spark):
     prints = docs_of(spark, [LONG, LONG.upper(), LONG.replace("w5 ", "x "), "other words here", None]).select(
         "doc_id", fingerprint("text").alias("fingerprint"))
