@@ -1,6 +1,7 @@
 """Text operators against plain Python on small made-up documents, odd rows included."""
 
 import os
+import random
 import re
 from fractions import Fraction
 
@@ -75,6 +76,22 @@ def test_similar_lines_keep_the_first(spark):
     assert kept == {(0, 1): True, (0, 3): True, (1, 1): False, (1, 2): False}
 
 
+def test_similar_lines_are_found_among_many_variants(spark):
+    rng = random.Random(1)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    # lines 2n and 2n + 1 have a similarity of 0.82, all others of 0.78
+    common, texts = letters(207), []
+    for _ in range(100):
+        start = common + letters(6)
+        texts += [start + letters(22), start + letters(22)]
+    group = {r.doc_id: r.group_id for r in mark_duplicate_lines(docs_of(spark, texts)).collect()}
+    assert [n for n in range(0, 200, 2) if group[n] != group[n + 1]] == []
+    assert len(set(group.values())) == 100
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(default_vocabulary())
