@@ -6,16 +6,17 @@ import base64
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meridian.llm.exact import folded
 from meridian.llm.minhash import minima
 from meridian.llm.words import shingle_hashes, text_groups, word_hashes
 
 WIDTH = 5  # words per shingle
 MINIMA = 240  # hash functions, of whose minima the lowest byte is kept; a multiple of 3, so base64 needs no padding
-BAND = 8  # bytes of a fingerprint that two likely matches share
+BAND = 6  # bytes of a fingerprint that two likely matches share
 CHANCE = 1 / 256  # share of bytes that agree between unrelated texts
 
 
@@ -44,23 +45,58 @@ def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(found, mask=~known)
 
 
+@F.arrow_udf(T.DoubleType())
+def shingle_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Jaccard similarity of two texts' full sets of shingles; 1 where both have none."""
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        shingles, borders = shingle_hashes(*word_hashes(texts), WIDTH)
+        return [np.unique(shingles[a:b]) for a, b in zip(borders[:-1], borders[1:])]
+
+    found = []
+    for at in range(0, len(one), 64):
+        for a, b in zip(sets(one[at:at + 64]), sets(other[at:at + 64])):
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0)
+    return pa.array(found, pa.float64())
+
+
+def _same_text(text_col: str) -> Column:
+    return F.sha2(folded(F.coalesce(F.col(text_col), F.lit(""))), 256)
+
+
+def text_members(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 fingerprint_col: str = "fingerprint") -> DataFrame:
+    """``id_col`` of every row with a fingerprint and the ``match_id`` that stands for its text in
+    ``matching_texts``: the smallest id with the same text, A-Z folded."""
+    rows = docs.filter(F.col(fingerprint_col).isNotNull()).select(id_col, _same_text(text_col).alias("_same"))
+    return rows.join(rows.groupBy("_same").agg(F.min(id_col).alias("match_id")), "_same").select(id_col, "match_id")
+
+
 def matching_texts(left: DataFrame, right: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
-                   fingerprint_col: str = "fingerprint") -> DataFrame:
-    """Rows of ``left`` with the rows of ``right`` they resemble: ``id_col``, ``match_id``, ``likeness``.
+                   text_col: str = "text", fingerprint_col: str = "fingerprint") -> DataFrame:
+    """Rows of ``left`` with the texts of ``right`` they resemble: ``id_col``, ``match_id``, ``likeness``.
+
+    Both tables hold texts and their fingerprints.  Pairs that share a band of the fingerprint are candidates; the
+    Jaccard similarity of their full shingle sets decides.  Equal texts are compared once, and those of ``right``
+    appear under their smallest id, whose other rows ``text_members`` lists.  A pair at a similarity of 0.8 shares
+    no band with a probability of 5 in a million."""
+    def texts(rows: DataFrame, name: str) -> DataFrame:
+        known = rows.filter(F.col(fingerprint_col).isNotNull()).select(
+            F.col(id_col).alias("_id"), _same_text(text_col).alias(f"_{name}"),
+            F.struct(F.col(fingerprint_col).alias("print"), F.col(text_col).alias("text")).alias("_own"))
+        return known.groupBy(f"_{name}").agg(F.min("_id").alias(f"_{name}_id"), F.min_by("_own", "_id").alias("_own"))
 
-    Both tables hold fingerprints.  Equal fingerprints of ``right`` are looked up once, under their smallest
-    id; pairs that share a band of the signature are joined, and the likeness of the whole signatures decides.
-    A pair at a similarity of 0.8 shares no band with a probability of 0.3 percent."""
     def banded(rows: DataFrame, name: str) -> DataFrame:
-        signature = F.unbase64("_print")
+        signature = F.unbase64("_own.print")
         bands = [F.xxhash64(F.substring(signature, 1 + at, BAND), F.lit(at)) for at in range(0, MINIMA, BAND)]
-        return rows.select(name, F.col("_print").alias(f"_{name}_print"), F.explode(F.array(*bands)).alias("_band"))
-
-    prints = F.col(fingerprint_col).alias("_print")
-    known = right.select(F.col(id_col).alias("match_id"), prints).filter("_print IS NOT NULL")
-    known = known.groupBy("_print").agg(F.min("match_id").alias("match_id"))
-    pairs = (banded(left.select(F.col(id_col).alias("id"), prints).filter("_print IS NOT NULL"), "id")
-             .join(banded(known, "match_id"), "_band")
-             .select("id", "match_id", "_id_print", "_match_id_print").distinct())
-    return (pairs.withColumn("likeness", likeness("_id_print", "_match_id_print"))
-            .filter(F.col("likeness") >= similarity).select(F.col("id").alias(id_col), "match_id", "likeness"))
+        return rows.select(f"_{name}", F.explode(F.array(*bands)).alias("_band"))
+
+    asked, known = texts(left, "one"), texts(right, "other")
+    pairs = (banded(asked, "one").join(banded(known, "other"), "_band").select("_one", "_other").distinct()
+             .join(asked.select("_one", F.col("_own.text").alias("_one_text")), "_one")
+             .join(known.select("_other", F.col("_other_id").alias("match_id"), F.col("_own.text").alias("_other_text")),
+                   "_other")
+             .select("_one", "match_id", shingle_similarity("_one_text", "_other_text").alias("likeness"))
+             .filter(F.col("likeness") >= similarity))
+    rows = left.filter(F.col(fingerprint_col).isNotNull()).select(id_col, _same_text(text_col).alias("_one"))
+    return rows.join(pairs, "_one").select(id_col, "match_id", "likeness")

@@ -12,7 +12,7 @@ from meridian.llm.bpe import default_vocabulary, encode_documents, load_vocabula
 from meridian.llm.chat import format_turns, marked_turns, read_back, read_turn
 from meridian.llm.components import connected_components
 from meridian.llm.exact import EXACT_COPIES_SQL, drop_exact_duplicates, exact_copies
-from meridian.llm.fingerprints import fingerprint, matching_texts
+from meridian.llm.fingerprints import fingerprint, matching_texts, text_members
 from meridian.llm.lines import mark_duplicate_lines
 from meridian.llm.near import mark_near_duplicates
 from meridian.llm.packing import pack
@@ -194,6 +194,20 @@ def test_templates_see_all_turns_before(spark):
 
 def test_fingerprints_match_near_texts(spark):
     prints = docs_of(spark, [LONG, LONG.upper(), LONG.replace("w5 ", "x "), "other words here", None]).select(
-        "doc_id", fingerprint("text").alias("fingerprint"))
+        "doc_id", "text", fingerprint("text").alias("fingerprint"))
     pairs = {(r.doc_id, r.match_id) for r in matching_texts(prints, prints).collect()}
     assert pairs == {(0, 0), (1, 0), (2, 0), (0, 2), (1, 2), (2, 2), (3, 3), (4, 4)}
+    members = {(r.doc_id, r.match_id) for r in text_members(prints).collect()}
+    assert members == {(0, 0), (1, 0), (2, 2), (3, 3), (4, 4)}
+
+
+def test_full_shingle_sets_decide_on_matches(spark):
+    # 200 shingles each, of which 180 are common: a similarity of 0.82
+    one, other = ([" ".join([f"a{n}x{i}" for i in range(184)] + [f"{side}{n}x{i}" for i in range(20)])
+                   for n in range(60)] for side in "bc")
+    left, right = (docs_of(spark, texts).withColumn("fingerprint", fingerprint("text")) for texts in (one, other))
+    found = {(r.doc_id, r.match_id): round(r.likeness, 3) for r in matching_texts(left, right).collect()}
+    assert found == {(n, n): 0.818 for n in range(60)}
+    # different texts with the same fingerprint keep their own matches
+    alike = docs_of(spark, [LONG, LONG.replace("w5 ", "x ")]).withColumn("fingerprint", fingerprint(F.lit(LONG)))
+    assert {(r.doc_id, r.match_id) for r in matching_texts(alike, alike).collect()} == {(0, 0), (0, 1), (1, 0), (1, 1)}
