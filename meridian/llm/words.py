@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 16  # text hashed at once; longer texts take several blocks
 
+WORD = r"([^\x20\x09-\x0D]+)"  # a longest run without ASCII white space, for Spark's regular expressions
+
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """The 64-bit finaliser of splitmix64: spreads every input bit over all output bits."""
