@@ -9,14 +9,17 @@ plain numbers: no wrap-around or sky-range validation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meridian.functions.rounding import round_half_even
+from meridian.operators.graph import connected_components
 from meridian.operators.relational import bounded_broadcast
 from meridian.operators.selection import exact_medians
+from meridian.session import stored
 
 AXES = ("frequency", "ascension", "declination")
 CELL_DIGITS = 0
@@ -92,6 +95,34 @@ def densest(stats: DataFrame, keys: Sequence[str] = AXES, by: Sequence[str] = ()
     return best.select(*by, *[F.col(f"_best.{c}").alias(c) for c in (*keys, "blip_count", *carry)])
 
 
+def touching_cells(cells: DataFrame, axes: Sequence[str] = AXES) -> DataFrame:
+    """Links ``(a, b)`` between whole-unit cells at most 1 apart on every axis, each cell also with itself.
+
+    ``cells`` holds one row per cell.  Every cell is dealt to half of its neighbours' places (the other
+    half finds it) and joined on the exact place, so the work grows with the cells, not with their pairs.
+    """
+    half = [step for step in product((-1.0, 0.0, 1.0), repeat=len(axes)) if step >= (0.0,) * len(axes)]
+    places = F.explode(F.array(*[F.struct(*[(F.col(a) + d).alias(a) for a, d in zip(axes, step)]) for step in half]))
+    cell = F.struct(*axes)
+    return (cells.select(cell.alias("a"), places.alias("_place"))
+            .join(cells.select(cell.alias("b")), F.col("_place") == F.col("b")).select("a", "b"))
+
+
+def cell_sources(keyed: DataFrame, least_count: int = 2) -> DataFrame:
+    """``cell`` (a struct of the axes), ``source`` (its source's first cell) and ``blip_count``.
+
+    ``keyed`` holds detections by whole-unit cell.  Cells with fewer than ``least_count`` detections are
+    left out; the others belong to one source when chains of touching cells join them.
+    """
+    busy = (keyed.groupBy(*AXES).agg(F.count(F.lit(1)).alias("blip_count"))
+            .filter(F.col("blip_count") >= least_count))
+    busy = stored(busy, "busy-cells")
+    sources = connected_components(touching_cells(busy))
+    return (busy.select(F.struct(*AXES).alias("cell"), "blip_count")
+            .join(sources, F.col("cell") == F.col("node"))
+            .select("cell", F.col("component").alias("source"), "blip_count"))
+
+
 def boxes_frame(boxes: DataFrame) -> DataFrame:
     """Search boxes with ``box_id`` and ``<axis>_lo``/``<axis>_hi`` bounds, size-checked
     for broadcasting."""

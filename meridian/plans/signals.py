@@ -26,6 +26,7 @@ from meridian.operators.signals import (
     box_counts,
     box_medians,
     box_members,
+    cell_sources,
     cell_stats,
     cells,
     densest,
@@ -33,9 +34,10 @@ from meridian.operators.signals import (
     envelope_filter,
     fine_keys,
     located,
+    mean_gap,
     refine_boxes,
 )
-from meridian.session import output_path, read_table, unique_table_name
+from meridian.session import output_path, read_table, stored, unique_table_name
 from meridian.sources.sinks import write_table, write_text_lines, write_text_lines_by_key
 
 log = logging.getLogger(__name__)
@@ -151,6 +153,30 @@ def detections_by_time(spark: SparkSession, base: str) -> DataFrame:
     return seq.select("seq", "detection_id", "station_id", "time", *AXES)
 
 
+def repeating_source_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Every repeating source once, also one whose detections scatter over a cell's edge.
+
+    A source is a chain of touching cells with two or more detections each.  It is named by its first
+    cell and described by its cells, detections, median centre and mean gap.
+
+    All of a source's figures come from one aggregation that combines before the shuffle.  Its medians
+    count the distinct fine keys of an axis, at most 100,000 per unit, so a source with most of the
+    detections needs no more memory than others.
+    """
+    rows = located(distinct_detections(_detections(spark, base).select("detection_id", *AXES, "time")))
+    cell = F.struct(*[round_half_even(F.col(a), 0).alias(a) for a in AXES])
+    keyed = stored(rows.select(cell.alias("cell"), "time", *[round_half_even(F.col(a), 5).alias(a) for a in AXES]),
+                   "detection-cells")
+    sources = stored(cell_sources(keyed.select("cell.*")), "cell-sources")
+    figures = (keyed.join(sources.select("cell", "source"), "cell").groupBy("source")
+               .agg(F.count(F.lit(1)).alias("blip_count"), *[F.median(a).alias(f"centre_{a}") for a in AXES],
+                    F.count("time").alias("timed_count"),
+                    mean_gap(F.min("time"), F.max("time"), F.count("time")).alias("mean_gap")))
+    extent = sources.groupBy("source").agg(F.count(F.lit(1)).alias("cells"))
+    return figures.join(extent, "source").select(
+        "source.*", "cells", "blip_count", *[f"centre_{a}" for a in AXES], "timed_count", "mean_gap")
+
+
 # ---------------------------------------------------------------- boxes
 
 def box_filter_detections(spark: SparkSession, base: str, box: dict | None = None) -> DataFrame:
@@ -323,6 +349,25 @@ SELECT frequency, ascension, declination, count(*) AS blip_count FROM {_CELLS} c
 GROUP BY frequency, ascension, declination
 """
 
+# Chains of touching cells are followed step by step from every cell (test-sized inputs only).
+REPEATING_SOURCE_CATALOG_SQL = f"""
+WITH RECURSIVE fine AS (
+  SELECT c.frequency AS f, c.ascension AS a, c.declination AS d, k.time, k.frequency, k.ascension, k.declination
+  FROM {_CELLS} c JOIN {_FINE} k USING (detection_id)),
+busy AS (SELECT f, a, d FROM fine GROUP BY f, a, d HAVING count(*) >= 2),
+reached(f, a, d, rf, ra, rd) AS (
+  SELECT f, a, d, f, a, d FROM busy
+  UNION
+  SELECT r.f, r.a, r.d, b.f, b.a, b.d FROM reached r JOIN busy b
+    ON b.f BETWEEN r.rf - 1 AND r.rf + 1 AND b.a BETWEEN r.ra - 1 AND r.ra + 1 AND b.d BETWEEN r.rd - 1 AND r.rd + 1),
+source AS (SELECT f, a, d, min(row(rf, ra, rd)) AS name FROM reached GROUP BY f, a, d)
+SELECT name[1] AS frequency, name[2] AS ascension, name[3] AS declination, count(DISTINCT row(f, a, d)) AS cells,
+       count(*) AS blip_count, median(fine.frequency) AS centre_frequency, median(fine.ascension) AS centre_ascension,
+       median(fine.declination) AS centre_declination, count(time) AS timed_count,
+       CASE WHEN count(time) >= 2 THEN (max(time) - min(time)) / (count(time) - 1) END AS mean_gap
+FROM fine JOIN source USING (f, a, d) GROUP BY name
+"""
+
 _CELL_STATS = f"""(SELECT frequency, ascension, declination, count(*) AS blip_count, count(time) AS timed_count,
   min(time) AS first_time, max(time) AS last_time,
   CASE WHEN count(time) >= 2 THEN (max(time) - min(time)) / (count(time) - 1) END AS mean_gap

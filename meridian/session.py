@@ -67,6 +67,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint root and read back.
+
+    Later steps read finished rows with known sizes; a lost executor costs at most the tasks it was running."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_path(spark: SparkSession, label: str) -> str:
     """A fresh, run-unique folder under the SQL warehouse for job outputs."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
