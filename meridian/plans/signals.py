@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from meridian.functions.rounding import round_half_even
 from meridian.functions.text import shortest_repr, whole_number_repr
 from meridian.operators.ordering import dense_sequence, previous_row_join
+from meridian.operators.periodicity import pulse_periods
 from meridian.operators.relational import ranked_top_k
 from meridian.operators.signals import (
     AXES,
@@ -137,6 +138,13 @@ def station_cell_counts(spark: SparkSession, base: str) -> DataFrame:
         "station_id", *AXES, "blip_count", "timed_count", "mean_gap")
 
 
+def station_pulse_periods(spark: SparkSession, base: str) -> DataFrame:
+    """Each source's pulse period as every station sees it, found by phase: a missed or repeated pulse
+    distorts the mean gap but not the phase."""
+    keyed = cells(_detections(spark, base), extra=("time", "station_id"))
+    return pulse_periods(keyed, ("station_id", *AXES))
+
+
 def station_strongest_sources(spark: SparkSession, base: str) -> DataFrame:
     """Each station's busiest cell and its period from that station's detections."""
     keyed = cells(_detections(spark, base), extra=("time", "station_id"))
