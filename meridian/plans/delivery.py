@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.geo import sphere_distance
+from meridian.operators.coverage import greedy_cover
+from meridian.operators.nearby import nearest_centre, within_reach
+from meridian.operators.ordering import dense_sequence
 from meridian.operators.relational import (
     bounded_broadcast,
     customer_line_totals,
     geocode,
-    latitude_band_pairs,
     order_line_totals,
     ranked_top_k,
     strictly_within,
@@ -62,7 +64,7 @@ def _details(spark, base):
 
 def _depots(spark, base):
     return read_table(spark, base, "depots").select(
-        "depot_id", F.col("lng").alias("d_lng"), F.col("lat").alias("c_lat"), "radius_m")
+        "depot_id", F.col("lng").alias("c_lng"), F.col("lat").alias("c_lat"), "radius_m")
 
 
 def _customer_demand(spark, base) -> DataFrame:
@@ -159,26 +161,15 @@ def zone_depot_distances(spark: SparkSession, base: str) -> DataFrame:
     """Distance from every zone listing to every depot, and whether it is in range."""
     depots = bounded_broadcast(_depots(spark, base), MAX_BROADCAST_DEPOTS, required=True)
     pairs = _zones(spark, base).crossJoin(depots)
-    dist = sphere_distance(F.col("lng"), F.col("lat"), F.col("d_lng"), F.col("c_lat"))
+    dist = sphere_distance(F.col("lng"), F.col("lat"), F.col("c_lng"), F.col("c_lat"))
     return (pairs.withColumn("distance", dist)
             .withColumn("in_range", F.col("distance") < F.col("radius_m"))
             .select("zip", "place", "depot_id", "distance", "in_range"))
 
 
 def _zones_in_depot_range(spark: SparkSession, base: str) -> DataFrame:
-    """(depot, zone listing, distance) pairs strictly inside the depot radius.
-
-    Zones and depots meet through a latitude-band equi-join, never a
-    cartesian product.
-    """
-    depots = _depots(spark, base)
-    max_radius = depots.agg(F.max("radius_m")).first()[0] or 0.0
-    zones = _zones(spark, base).filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
-    pairs = latitude_band_pairs(zones, depots, max_radius)
-    dist = sphere_distance(F.col("lng"), F.col("lat"), F.col("d_lng"), F.col("c_lat"))
-    return (pairs.withColumn("distance", dist)
-            .filter(F.col("distance") < F.col("radius_m"))
-            .select("depot_id", "zip", "distance"))
+    """(depot, zone listing, distance) pairs strictly inside the depot radius."""
+    return within_reach(_zones(spark, base), _depots(spark, base), "radius_m").select("depot_id", "zip", "distance")
 
 
 def customers_in_depot_range(spark: SparkSession, base: str) -> DataFrame:
@@ -199,20 +190,36 @@ def top_zones_per_depot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nearest_depot(spark: SparkSession, base: str) -> DataFrame:
-    """Each geocoded customer listing with its nearest depot (ties: smaller id)."""
-    depots = bounded_broadcast(_depots(spark, base), MAX_BROADCAST_DEPOTS, required=True)
-    zones = _zones(spark, base).filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
-    dist = sphere_distance(F.col("lng"), F.col("lat"), F.col("d_lng"), F.col("c_lat"))
-    best = (zones.crossJoin(depots)
-            .withColumn("distance", dist)
-            .groupBy("zip", "place", "lng", "lat")
-            .agg(F.min(F.struct("distance", "depot_id", "radius_m")).alias("b"))
-            .select("zip", F.col("b.depot_id").alias("depot_id"), F.col("b.distance").alias("distance"),
-                    (F.col("b.distance") < F.col("b.radius_m")).alias("in_range")))
+    """Each geocoded customer listing with its nearest depot (ties: smaller id).
+
+    The search runs over the zone listings, before they meet the customers."""
+    best = nearest_centre(_zones(spark, base), _depots(spark, base), "depot_id").select(
+        "zip", "depot_id", "distance", (F.col("distance") < F.col("radius_m")).alias("in_range"))
     return (_customers(spark, base).join(best, F.col("postal_code") == F.col("zip"), "inner")
             .select("customer_id", "zip", "depot_id", "distance", "in_range"))
 
 
+def depot_site_plan(spark: SparkSession, base: str, radius_m: float = RADIUS_M) -> DataFrame:
+    """New depot sites, each reaching the most ordered units that neither a depot nor an earlier site reaches.
+
+    Any zone listing can be a site.  ``added_zips`` and ``added_quantity`` tell what a site adds, so the plan can be
+    cut off where another depot is no longer worth its cost.
+    """
+    zones = _zones(spark, base).filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
+    demand = (_customers(spark, base).join(_customer_demand(spark, base), "customer_id")
+              .groupBy(F.col("postal_code").alias("zip")).agg(F.sum("quantity").cast("bigint").alias("weight"))
+              .filter("weight > 0"))
+    served = _zones_in_depot_range(spark, base).select("zip")
+    wanted = zones.select("zip", "lng", "lat").join(demand.join(served, "zip", "left_anti"), "zip")
+    sites = dense_sequence(zones, [F.col(c) for c in ("zip", "place", "lng", "lat")], "site")
+    centres = sites.select("site", F.col("lng").alias("c_lng"), F.col("lat").alias("c_lat"), F.lit(radius_m).alias("_reach"))
+    reach = (within_reach(wanted, centres, "_reach")
+             .select("site", F.col("zip").alias("item"), "weight").distinct())
+    return greedy_cover(reach).join(sites, "site").select(
+        F.col("pick").cast("int").alias("site_rank"), "zip", "place", "lng", "lat",
+        F.col("added_items").alias("added_zips"), F.col("added_weight").alias("added_quantity"))
+
+
 def depot_demand_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per depot: distinct customers, their orders and units within its radius."""
     in_range = customers_in_depot_range(spark, base).select("depot_id", "customer_id").distinct()
