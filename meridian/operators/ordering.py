@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meridian.session import checkpoint_root
+from meridian.session import checkpoint_root, stored
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], seq_col: str = "seq") -> DataFrame:
@@ -29,23 +29,39 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], seq_col: str = "seq")
     for pid, n in counts:
         offsets[pid] = running
         running += n
-    if offsets:
-        mapping = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
-        offset = F.element_at(mapping, F.col("_pid"))
-    else:
-        offset = F.lit(0)
+    places = [offsets.get(pid, 0) for pid in range(max(offsets, default=0) + 1)]
+    offset = F.element_at(F.lit(places).cast("array<bigint>"), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (tagged.withColumn(seq_col, (offset + local + 1).cast("bigint"))
             .drop("_pid", "_mid"))
 
 
-def previous_row_join(seq_df: DataFrame, seq_col: str, carry: Sequence[str]) -> DataFrame:
-    """Attach the previous row's ``carry`` columns (prefixed ``prev_``) by an
-    equi-join on ``seq - 1``; the first row gets nulls.
+def carried_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], last: Sequence[str] = (),
+                    greatest: Sequence[str] = ()) -> DataFrame:
+    """What earlier rows of the same ``by`` group hold, in ascending ``order``.
 
-    Sequence numbers are unique and uniformly spread, so this join has no hot
-    key even when one group holds most rows.
+    Adds ``prev_<c>``, the previous row's value, for each column in ``last`` and ``most_<c>``, the greatest value
+    of all earlier rows, for each in ``greatest``; both are null in a group's first row.  End ``order`` with a unique key.
+
+    The rows are cut into sorted ranges, each range is scanned on its own, and what it ends with is carried into
+    the next one.  So a group with most of the rows fills many tasks, and no row is joined with another.
     """
-    prev = seq_df.select((F.col(seq_col) + 1).alias(seq_col),
-                         *[F.col(c).alias(f"prev_{c}") for c in carry])
-    return seq_df.join(prev, seq_col, "left")
+    ranged = stored(df.repartitionByRange(*by, *order).withColumn("_part", F.spark_partition_id()), "ranges")
+    inside = Window.partitionBy(*by, "_part").orderBy(*order)
+    before = inside.rowsBetween(Window.unboundedPreceding, -1)
+    here = {"_first": F.row_number().over(inside) == 1, **{f"prev_{c}": F.lag(c).over(inside) for c in last},
+            **{f"most_{c}": F.max(c).over(before) for c in greatest}}
+    ends = ranged.groupBy(*by, "_part").agg(
+        F.max_by(F.struct(F.lit(1), *last), F.struct(*order)).alias("_last"),
+        *[F.max(c).alias(f"_most_{c}") for c in greatest])
+    parts = Window.partitionBy(*by).orderBy("_part")
+    carried = ends.select(
+        *[F.col(c).alias(f"_by_{c}") for c in by], F.col("_part").alias("_of"), F.lag("_last").over(parts).alias("_last"),
+        *[F.max(f"_most_{c}").over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_most_{c}") for c in greatest])
+    same = F.col("_part") == F.col("_of")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return (ranged.withColumns(here).join(carried.filter("_last IS NOT NULL"), same, "left")
+            .withColumns({**{f"prev_{c}": F.when(F.col("_first"), F.col(f"_last.{c}")).otherwise(F.col(f"prev_{c}")) for c in last},
+                          **{f"most_{c}": F.greatest(f"most_{c}", f"_most_{c}") for c in greatest}})
+            .select(*df.columns, *[f"prev_{c}" for c in last], *[f"most_{c}" for c in greatest]))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.rounding import round_half_even
 from meridian.functions.text import shortest_repr, whole_number_repr
-from meridian.operators.ordering import dense_sequence, previous_row_join
+from meridian.operators.ordering import carried_forward, dense_sequence
 from meridian.operators.periodicity import pulse_periods
 from meridian.operators.relational import ranked_top_k
 from meridian.operators.signals import (
@@ -108,20 +108,9 @@ def source_detections(spark: SparkSession, base: str, cell: dict | None = None)
 
 
 def source_time_gaps(spark: SparkSession, base: str) -> DataFrame:
-    """Per cell, each timed detection's gap to the previous one in time order.
-
-    The rows are numbered in (cell, time, id) order by a range-partitioned
-    sort, and each row meets its predecessor through an equi-join on the
-    number, so a hot cell is spread over many tasks.
-    """
+    """Per cell, each timed detection's gap to the previous one in time order."""
     keyed = cells(_detections(spark, base)).filter(F.col("time").isNotNull())
-    seq = dense_sequence(keyed, [*[F.col(a) for a in AXES], F.col("time"), F.col("detection_id")], "_seq")
-    joined = previous_row_join(seq, "_seq", [*AXES, "time"])
-    same = None
-    for a in AXES:
-        c = F.col(a) == F.col(f"prev_{a}")
-        same = c if same is None else same & c
-    return (joined.filter(same)
+    return (carried_forward(keyed, AXES, ["time", "detection_id"], last=["time"]).filter(F.col("prev_time").isNotNull())
             .select(*AXES, "detection_id", "time", (F.col("time") - F.col("prev_time")).alias("gap")))
 
 

@@ -1,9 +1,10 @@
+import random
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators.ordering import dense_sequence
+from meridian.operators.ordering import carried_forward, dense_sequence
 from meridian.operators.selection import exact_medians
 from meridian.plans import signals
 from oracle import assert_same_rows, duck
@@ -197,3 +198,17 @@ def test_approx_box_medians_rank_bound(spark, sf001):
             # the value's 1-based ranks lo+1..hi must reach within ceil(0.01 n) of n / 2
             c = m.ceil(0.01 * n)
             assert lo + 1 <= n / 2 + c and hi >= n / 2 - c
+
+
+def test_values_are_carried_over_ranges(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "a", "a", "a", "b", None]), i, rng.choice([None, *range(50)])) for i in range(600)] + [("c", 900, 1)]
+    df = spark.createDataFrame(rows, "g string, i int, v int").repartition(7)
+    got = {r.i: (r.prev_v, r.prev_i, r.most_v) for r in carried_forward(df, ["g"], ["i"], last=["v", "i"], greatest=["v"]).collect()}
+    seen = {}
+    for g, i, v in rows:
+        before = seen.setdefault(g, [])
+        known = [x for _, x in before if x is not None]
+        assert got[i] == ((before[-1][1], before[-1][0]) if before else (None, None)) + (max(known, default=None),)
+        before.append((i, v))
+    assert carried_forward(df.limit(0), ["g"], ["i"], last=["v"]).collect() == []
