@@ -36,6 +36,21 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], seq_col: str = "seq")
             .drop("_pid", "_mid"))
 
 
+def consecutive_rows(numbered: DataFrame, seq_col: str, chunk: int = 1024) -> DataFrame:
+    """Every row but the first with the one before it, as structs ``row`` and ``previous``.
+
+    Rows numbered 1..n are gathered in chunks of neighbours, and a chunk's last row also goes to the next one, so
+    a step holds ``chunk`` rows at a time, whatever group they belong to, and no row is joined with another.
+    """
+    at = F.floor((F.col(seq_col) - 1) / chunk)
+    chunks = F.when(F.col(seq_col) % chunk == 0, F.array(at, at + 1)).otherwise(F.array(at))
+    row = F.struct(seq_col, *[c for c in numbered.columns if c != seq_col])
+    rows = (numbered.select(F.explode(chunks).alias("_chunk"), row.alias("_row")).groupBy("_chunk")
+            .agg(F.sort_array(F.collect_list("_row")).alias("_rows")))
+    pairs = F.transform(F.slice("_rows", 2, chunk), lambda x, i: F.struct(x.alias("row"), F.get("_rows", i).alias("previous")))
+    return rows.select(F.explode(pairs).alias("_pair")).select("_pair.*")
+
+
 def carried_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], last: Sequence[str] = (),
                     greatest: Sequence[str] = ()) -> DataFrame:
     """What earlier rows of the same ``by`` group hold, in ascending ``order``.

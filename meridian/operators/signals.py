@@ -8,29 +8,23 @@ plain numbers: no wrap-around or sky-range validation.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meridian.functions.rounding import round_half_even
 from meridian.operators.graph import connected_components
-from meridian.operators.relational import bounded_broadcast
 from meridian.operators.selection import exact_medians
 from meridian.session import stored
 
 AXES = ("frequency", "ascension", "declination")
 CELL_DIGITS = 0
 FINE_DIGITS = 5
-# Search-box tables are small catalogues; broadcasting them is allowed up to this size.
-MAX_BROADCAST_BOXES = 100000
-# Up to this many boxes every detection is tested against every box; above
-# it, boxes are replicated into frequency buckets and joined on the bucket.
-NESTED_LOOP_BOXES = 64
-# Most replicated box rows the bucketed box table may hold.
-MAX_BUCKET_ROWS = 2000000
+# Search boxes are indexed by cells of 4 ** n units on each axis, the smallest of one fine-key step.
+FINEST_LEVEL = -8
 
 
 def distinct_detections(df: DataFrame, id_col: str = "detection_id") -> DataFrame:
@@ -124,10 +118,8 @@ def cell_sources(keyed: DataFrame, least_count: int = 2) -> DataFrame:
 
 
 def boxes_frame(boxes: DataFrame) -> DataFrame:
-    """Search boxes with ``box_id`` and ``<axis>_lo``/``<axis>_hi`` bounds, size-checked
-    for broadcasting."""
-    cols = ["box_id", *[f"{a}_{s}" for a in AXES for s in ("lo", "hi")]]
-    return bounded_broadcast(boxes.select(*cols), MAX_BROADCAST_BOXES, required=True)
+    """Search boxes with ``box_id`` and ``<axis>_lo``/``<axis>_hi`` bounds."""
+    return boxes.select("box_id", *[f"{a}_{s}" for a in AXES for s in ("lo", "hi")])
 
 
 def in_box(axes_prefix: str = "") -> Column:
@@ -162,8 +154,7 @@ def envelope_filter(df: DataFrame, boxes: DataFrame, slack: float = 1e-5) -> Dat
 def box_members(detections: DataFrame, boxes: DataFrame, extra: Sequence[str] = ("time",)) -> DataFrame:
     """(box_id, detection) for every box holding the detection's fine key.
 
-    A range join against the broadcast box table; both ends inclusive,
-    inverted boxes hold nothing.
+    Both ends are inclusive; inverted boxes hold nothing.
     """
     b = boxes_frame(boxes)
     raw = envelope_filter(detections.select("detection_id", *AXES, *extra), b)
@@ -172,34 +163,29 @@ def box_members(detections: DataFrame, boxes: DataFrame, extra: Sequence[str] =
 
 
 def range_join_boxes(keyed: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Join keyed detections to every box that holds them.
+    """Join keyed detections to every box that holds them, by an index over all three axes.
 
-    Few boxes: a broadcast nested-loop join (rows x boxes tests).  Many boxes:
-    each box is replicated into the frequency buckets it overlaps (the bucket
-    width grows until the replicated table fits its bound), detections join
-    on their own bucket, and the exact inclusive test runs on the candidates
-    only, so the work no longer grows with the number of boxes.
+    On each axis a box gets the smallest cells that are at least as long as itself, so it touches two of them
+    at most and eight places in all.  Detections look up their place once for each combination of cell sizes in
+    use and are tested against the boxes there only.  The plan is the same for any number of boxes.
     """
-    n = boxes.limit(MAX_BROADCAST_BOXES + 1).count()
-    if n > MAX_BROADCAST_BOXES:
-        raise ValueError(f"more than {MAX_BROADCAST_BOXES} search boxes")
-    if n <= NESTED_LOOP_BOXES:
-        return keyed.join(boxes, in_box(), "inner")
-    rows = boxes.collect()
-    spans = [(r["frequency_lo"], r["frequency_hi"]) for r in rows if r["frequency_lo"] <= r["frequency_hi"]]
-    widths = sorted(hi - lo for lo, hi in spans) or [1.0]
-    width = max(widths[len(widths) // 2], 1e-3)
-    while sum(int(hi // width) - int(lo // width) + 1 for lo, hi in spans) > MAX_BUCKET_ROWS:
-        width *= 2
-    def bucket(c):
-        return F.floor(c / F.lit(width)).cast("long")
-
-    b = (boxes.filter(F.col("frequency_lo") <= F.col("frequency_hi"))
-         .withColumn("_bucket", F.explode(F.sequence(bucket(F.col("frequency_lo")), bucket(F.col("frequency_hi"))))))
-    return (keyed.withColumn("_bucket", bucket(F.col("frequency")))
-            .join(F.broadcast(b), "_bucket", "inner")
-            .filter(in_box())
-            .drop("_bucket"))
+    def place(value: Column, level: Column) -> Column:
+        return F.floor(value / F.pow(F.lit(4.0), level)).cast("long")
+
+    proper = [F.col(f"{a}_lo") <= F.col(f"{a}_hi") for a in AXES]
+    sizes = {f"_size_{a}": F.greatest(F.lit(FINEST_LEVEL), F.ceil(F.log(4.0, F.col(f"{a}_hi") - F.col(f"{a}_lo")))).cast("int")
+             for a in AXES}
+    indexed = boxes.filter(proper[0] & proper[1] & proper[2]).withColumns(sizes)
+    used = [tuple(r) for r in indexed.select(*sizes).distinct().collect()]
+    for a in AXES:
+        ends = [place(F.col(f"{a}_{end}"), F.col(f"_size_{a}")) for end in ("lo", "hi")]
+        indexed = indexed.withColumn(f"_at_{a}", F.explode(F.sequence(*ends)))
+    schema = "array<struct<" + ",".join(f"{name}:int" for name in sizes) + ">>"
+    levels = F.from_json(F.lit(json.dumps([dict(zip(sizes, u)) for u in used])), schema)
+    here = keyed.withColumn("_sizes", F.explode(levels)).select(*keyed.columns, "_sizes.*")
+    here = here.withColumns({f"_at_{a}": place(F.col(a), F.col(f"_size_{a}")) for a in AXES})
+    keys = [*sizes, *[f"_at_{a}" for a in AXES]]
+    return here.join(indexed, keys).filter(in_box()).drop(*keys)
 
 
 def box_counts(members: DataFrame, boxes: DataFrame, count_col: str = "blip_count") -> DataFrame:
@@ -219,21 +205,16 @@ def box_medians(members: DataFrame, prefix: str = "median_") -> DataFrame:
         F.first(F.when(F.col("axis") == a, F.col("m")), ignorenulls=True).alias(f"{prefix}{a}") for a in AXES])
 
 
-def sigma_boxes(centres: list, sigma: float, n_sigmas: Sequence[float]) -> list:
-    """Rows ``(box_id, n_sigma, <axis>_lo, <axis>_hi...)`` of boxes centre +/- n * sigma
-    per axis, bounds rounded to 5 decimals (Python's ``round`` is the same
-    exact half-to-even rule as ``round_half_even``)."""
-    rows = []
-    for box_id, centre in centres:
-        if centre is None or centre[0] is None:
-            continue
-        for n in n_sigmas:
-            half = float(n) * float(sigma)
-            bounds = []
-            for c in centre:
-                bounds += [round(c - half, FINE_DIGITS) + 0.0, round(c + half, FINE_DIGITS) + 0.0]
-            rows.append((box_id, float(n), *bounds))
-    return rows
+def sigma_boxes(centres: DataFrame, sigma: float, n_sigmas: Sequence[float]) -> DataFrame:
+    """Boxes centre +/- n * sigma on every axis, bounds rounded to 5 decimals, with their ``n_sigma``.
+
+    ``centres`` has ``box_id`` and ``centre_<axis>``; rows without a centre give no box."""
+    boxes = centres.filter(F.col(f"centre_{AXES[0]}").isNotNull()).withColumn(
+        "_n", F.explode(F.array(*[F.struct(F.lit(float(n)).alias("n_sigma"), F.lit(float(n) * float(sigma)).alias("half"))
+                                  for n in n_sigmas])))
+    return boxes.select("box_id", "_n.n_sigma", *[
+        round_half_even(bound, FINE_DIGITS).alias(f"{a}_{side}") for a in AXES
+        for side, bound in (("lo", F.col(f"centre_{a}") - F.col("_n.half")), ("hi", F.col(f"centre_{a}") + F.col("_n.half")))])
 
 
 def _sigma_label(n: float) -> str:
@@ -245,43 +226,18 @@ def refine_boxes(detections: DataFrame, boxes: DataFrame, sigma: float = 0.1,
     """Per box: wide count, median centre (5 decimals), then counts in the
     n-sigma boxes around that centre.
 
-    Box catalogues are size-checked, so per-box results are small: the wide
-    counts and medians are computed once from the persisted members, and all
-    n-sigma boxes are counted together in one range join.
+    The log is read twice, each time only where the boxes in question lie.
     """
-    spark = detections.sparkSession
-    bounds = boxes_frame(boxes)
-    raw = detections.select("detection_id", *AXES)
-    keyed = fine_keys(raw, extra=()).persist()
-    try:
-        members = range_join_boxes(keyed, bounds).select("box_id", "detection_id", *AXES).persist()
-        wide = {r.box_id: r.n for r in members.groupBy("box_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-        med = {r.box_id: r for r in box_medians(members, prefix="m_").collect()}
-        members.unpersist()
-        ids = [r.box_id for r in boxes.select("box_id").collect()]
-        centres = []
-        for b in ids:
-            m = med.get(b)
-            centres.append((b, None if m is None else [round(m[f"m_{a}"], FINE_DIGITS) + 0.0 for a in AXES]))
-        sb_rows = sigma_boxes(centres, sigma, n_sigmas)
-        counts = {}
-        if sb_rows:
-            sb_schema = T.StructType([T.StructField("box_id", boxes.schema["box_id"].dataType),
-                                      T.StructField("n_sigma", T.DoubleType())]
-                                     + [T.StructField(f"{a}_{s}", T.DoubleType()) for a in AXES for s in ("lo", "hi")])
-            sb = F.broadcast(spark.createDataFrame(sb_rows, sb_schema))
-            for r in (range_join_boxes(keyed, sb).groupBy("box_id", "n_sigma")
-                      .agg(F.count(F.lit(1)).alias("n")).collect()):
-                counts[(r.box_id, r.n_sigma)] = r.n
-    finally:
-        keyed.unpersist()
-    out_rows = []
-    for b, centre in centres:
-        row = [b, int(wide.get(b, 0)), *(centre if centre else [None] * len(AXES))]
-        row += [int(counts.get((b, float(n)), 0)) for n in n_sigmas]
-        out_rows.append(tuple(row))
-    schema = T.StructType([T.StructField("box_id", boxes.schema["box_id"].dataType),
-                           T.StructField("wide_count", T.LongType()),
-                           *[T.StructField(f"centre_{a}", T.DoubleType()) for a in AXES],
-                           *[T.StructField(_sigma_label(n), T.LongType()) for n in n_sigmas]])
-    return spark.createDataFrame(out_rows, schema)
+    members = stored(box_members(detections, boxes, extra=()), "box-members")
+    wide = members.groupBy("box_id").agg(F.count(F.lit(1)).alias("wide_count"))
+    medians = box_medians(members, prefix="m_")
+    centres = stored(boxes.select("box_id").join(medians, "box_id", "left").select(
+        "box_id", *[round_half_even(F.col(f"m_{a}"), FINE_DIGITS).alias(f"centre_{a}") for a in AXES]), "box-centres")
+    tight = stored(sigma_boxes(centres, sigma, n_sigmas), "sigma-boxes")
+    near = fine_keys(envelope_filter(detections.select("detection_id", *AXES), tight), extra=())
+    counts = range_join_boxes(near, tight).groupBy("box_id").agg(
+        *[F.count_if(F.col("n_sigma") == float(n)).alias(_sigma_label(n)) for n in n_sigmas])
+    found = centres.join(wide, "box_id", "left").join(counts, "box_id", "left")
+    return found.select("box_id", F.coalesce("wide_count", F.lit(0)).cast("bigint").alias("wide_count"),
+                        *[f"centre_{a}" for a in AXES],
+                        *[F.coalesce(_sigma_label(n), F.lit(0)).cast("bigint").alias(_sigma_label(n)) for n in n_sigmas])

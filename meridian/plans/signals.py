@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.rounding import round_half_even
 from meridian.functions.text import shortest_repr, whole_number_repr
-from meridian.operators.ordering import carried_forward, dense_sequence
+from meridian.operators.ordering import consecutive_rows, dense_sequence
 from meridian.operators.periodicity import pulse_periods
 from meridian.operators.relational import ranked_top_k
 from meridian.operators.signals import (
@@ -108,10 +108,16 @@ def source_detections(spark: SparkSession, base: str, cell: dict | None = None)
 
 
 def source_time_gaps(spark: SparkSession, base: str) -> DataFrame:
-    """Per cell, each timed detection's gap to the previous one in time order."""
+    """Per cell, each timed detection's gap to the previous one in time order.
+
+    The rows are numbered in (cell, time, id) order by a range-partitioned sort and compared with their
+    neighbours in short runs, so a hot cell is spread over many tasks.
+    """
     keyed = cells(_detections(spark, base)).filter(F.col("time").isNotNull())
-    return (carried_forward(keyed, AXES, ["time", "detection_id"], last=["time"]).filter(F.col("prev_time").isNotNull())
-            .select(*AXES, "detection_id", "time", (F.col("time") - F.col("prev_time")).alias("gap")))
+    numbered = dense_sequence(keyed, [*[F.col(a) for a in AXES], F.col("time"), F.col("detection_id")], "seq")
+    same = F.struct(*[F.col(f"row.{a}") for a in AXES]) == F.struct(*[F.col(f"previous.{a}") for a in AXES])
+    return (consecutive_rows(numbered, "seq").filter(same)
+            .select(*[f"row.{c}" for c in (*AXES, "detection_id", "time")], (F.col("row.time") - F.col("previous.time")).alias("gap")))
 
 
 def cell_mean_gaps(spark: SparkSession, base: str) -> DataFrame:

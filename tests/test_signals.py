@@ -4,7 +4,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from meridian.operators.ordering import carried_forward, dense_sequence
+from meridian.operators.ordering import carried_forward, consecutive_rows, dense_sequence
 from meridian.operators.selection import exact_medians
 from meridian.plans import signals
 from oracle import assert_same_rows, duck
@@ -130,18 +130,18 @@ def test_sketches_close_to_exact(spark, sf001):
     assert {k: v.blip_count for k, v in approx.items()} == {k: v.blip_count for k, v in exact_med.items()}
 
 
-def test_bucketed_box_join_equals_nested_loop(spark, sf001, monkeypatch):
+def test_box_index_equals_testing_every_box(spark, sf001):
     from meridian.operators import signals as ops
-    from meridian.plans.signals import _boxes, _detections
-    boxes = _boxes(spark, sf001)
-    keyed = ops.fine_keys(_detections(spark, sf001).select("detection_id", *ops.AXES, "time"))
-    bounds = boxes.select("box_id", *[f"{a}_{s}" for a in ops.AXES for s in ("lo", "hi")])
-    nested = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
-    monkeypatch.setattr(ops, "NESTED_LOOP_BOXES", 1)
-    bucketed = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
-    monkeypatch.setattr(ops, "MAX_BUCKET_ROWS", 50)
-    coarse = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
-    assert nested == bucketed == coarse and len(nested) > 1000
+    keyed = ops.fine_keys(signals._detections(spark, sf001).select("detection_id", *ops.AXES, "time"))
+    rng = random.Random(4)
+    rows = [[getattr(r, a) for a in ops.AXES] for r in keyed.orderBy("detection_id").limit(300).collect()]
+    made_up = [(1000 + i, *[v for x in row for v in (x - rng.choice([0.0, 0.25, 1.0, 30.0]), x + rng.choice([0.0, 2.0, 500.0]))])
+               for i, row in enumerate(rows)]
+    bounds = ops.boxes_frame(signals._boxes(spark, sf001))
+    bounds = bounds.union(spark.createDataFrame(made_up, bounds.schema))
+    got = sorted((r.box_id, r.detection_id) for r in ops.range_join_boxes(keyed, bounds).collect())
+    tested = sorted((r.box_id, r.detection_id) for r in keyed.join(F.broadcast(bounds), ops.in_box()).collect())
+    assert got == tested and len(got) > 10000
 
 
 def test_gaps_sum_to_span(spark, sf001):
@@ -212,3 +212,10 @@ def test_values_are_carried_over_ranges(spark):
         assert got[i] == ((before[-1][1], before[-1][0]) if before else (None, None)) + (max(known, default=None),)
         before.append((i, v))
     assert carried_forward(df.limit(0), ["g"], ["i"], last=["v"]).collect() == []
+
+
+@pytest.mark.parametrize("rows", [0, 1, 2, 10, 11, 95])
+def test_rows_meet_their_predecessor_once(spark, rows):
+    numbered = spark.range(1, rows + 1).repartition(3).selectExpr("id AS seq", "CAST(id AS string) AS name")
+    got = sorted((r.row.seq, r.row.name, r.previous.seq, r.previous.name) for r in consecutive_rows(numbered, "seq", 5).collect())
+    assert got == [(i, str(i), i - 1, str(i - 1)) for i in range(2, rows + 1)]
