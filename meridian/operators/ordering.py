@@ -52,11 +52,12 @@ def consecutive_rows(numbered: DataFrame, seq_col: str, chunk: int = 1024) -> Da
 
 
 def carried_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], last: Sequence[str] = (),
-                    greatest: Sequence[str] = ()) -> DataFrame:
+                    greatest: Sequence[str] = (), total: Sequence[str] = ()) -> DataFrame:
     """What earlier rows of the same ``by`` group hold, in ascending ``order``.
 
-    Adds ``prev_<c>``, the previous row's value, for each column in ``last`` and ``most_<c>``, the greatest value
-    of all earlier rows, for each in ``greatest``; both are null in a group's first row.  End ``order`` with a unique key.
+    Adds ``prev_<c>``, the previous row's value, for each column in ``last``, ``most_<c>``, the greatest value of all
+    earlier rows, for each in ``greatest``, and ``sum_<c>``, their sum, for each in ``total``; all are null in a group's
+    first row.  End ``order`` with a unique key.
 
     The rows are cut into sorted ranges, each range is scanned on its own, and what it ends with is carried into
     the next one.  So a group with most of the rows fills many tasks, and no row is joined with another.
@@ -65,18 +66,21 @@ def carried_forward(df: DataFrame, by: Sequence[str], order: Sequence[str], last
     inside = Window.partitionBy(*by, "_part").orderBy(*order)
     before = inside.rowsBetween(Window.unboundedPreceding, -1)
     here = {"_first": F.row_number().over(inside) == 1, **{f"prev_{c}": F.lag(c).over(inside) for c in last},
-            **{f"most_{c}": F.max(c).over(before) for c in greatest}}
+            **{f"most_{c}": F.max(c).over(before) for c in greatest}, **{f"sum_{c}": F.sum(c).over(before) for c in total}}
     ends = ranged.groupBy(*by, "_part").agg(
         F.max_by(F.struct(F.lit(1), *last), F.struct(*order)).alias("_last"),
-        *[F.max(c).alias(f"_most_{c}") for c in greatest])
+        *[F.max(c).alias(f"_most_{c}") for c in greatest], *[F.sum(c).alias(f"_sum_{c}") for c in total])
     parts = Window.partitionBy(*by).orderBy("_part")
+    earlier = parts.rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.select(
         *[F.col(c).alias(f"_by_{c}") for c in by], F.col("_part").alias("_of"), F.lag("_last").over(parts).alias("_last"),
-        *[F.max(f"_most_{c}").over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_most_{c}") for c in greatest])
+        *[F.max(f"_most_{c}").over(earlier).alias(f"_most_{c}") for c in greatest],
+        *[F.sum(f"_sum_{c}").over(earlier).alias(f"_sum_{c}") for c in total])
     same = F.col("_part") == F.col("_of")
     for c in by:
         same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
     return (ranged.withColumns(here).join(carried.filter("_last IS NOT NULL"), same, "left")
             .withColumns({**{f"prev_{c}": F.when(F.col("_first"), F.col(f"_last.{c}")).otherwise(F.col(f"prev_{c}")) for c in last},
-                          **{f"most_{c}": F.greatest(f"most_{c}", f"_most_{c}") for c in greatest}})
-            .select(*df.columns, *[f"prev_{c}" for c in last], *[f"most_{c}" for c in greatest]))
+                          **{f"most_{c}": F.greatest(f"most_{c}", f"_most_{c}") for c in greatest},
+                          **{f"sum_{c}": F.coalesce(F.col(f"sum_{c}") + F.col(f"_sum_{c}"), f"sum_{c}", f"_sum_{c}") for c in total}})
+            .select(*df.columns, *[f"prev_{c}" for c in last], *[f"most_{c}" for c in greatest], *[f"sum_{c}" for c in total]))

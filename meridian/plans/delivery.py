@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from meridian.functions.geo import sphere_distance
 from meridian.operators.coverage import greedy_cover
 from meridian.operators.nearby import nearest_centre, within_reach
-from meridian.operators.ordering import dense_sequence
+from meridian.operators.ordering import carried_forward, dense_sequence
 from meridian.operators.relational import (
     bounded_broadcast,
     customer_line_totals,
@@ -220,6 +220,38 @@ def depot_site_plan(spark: SparkSession, base: str, radius_m: float = RADIUS_M)
         F.col("added_items").alias("added_zips"), F.col("added_weight").alias("added_quantity"))
 
 
+SPEED_M_S = 20.0  # of a drone, out and back
+
+
+def drone_fleet_plan(spark: SparkSession, base: str) -> DataFrame:
+    """How many drones each depot needs so that every order in its reach leaves at once, and when it needs them all.
+
+    Every order is one flight from the nearest depot in range.  Departures and returns of a moment are counted
+    together, and the number of drones away is carried over sorted ranges of moments, so a depot with
+    most of the flights fills many tasks.
+    """
+    nearest = (customers_in_depot_range(spark, base).groupBy("customer_id")
+               .agg(F.min(F.struct("distance", "depot_id")).alias("_from"))
+               .select("customer_id", "_from.*"))
+    away = F.round(F.col("distance") * 2 / SPEED_M_S).cast("bigint") * 1_000_000
+    leaves = F.unix_micros("ordered_at")
+    flights = (read_table(spark, base, "shop_orders").select("customer_id", "ordered_at").join(nearest, "customer_id")
+               .select("depot_id", F.explode(F.array(F.struct(leaves.alias("at"), F.lit(1).alias("out"), F.lit(0).alias("back")),
+                                                     F.struct((leaves + away).alias("at"), F.lit(0).alias("out"),
+                                                              F.lit(1).alias("back")))).alias("_event"))
+               .select("depot_id", "_event.*"))
+    moments = (flights.groupBy("depot_id", "at").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
+               .withColumn("change", F.col("out") - F.col("back")))
+    # a drone that returns at this moment still counts as away
+    in_use = F.coalesce("sum_change", F.lit(0)) + F.col("out")
+    busiest = (carried_forward(moments, ["depot_id"], ["at"], total=["change"]).groupBy("depot_id")
+               .agg(F.sum("out").alias("flights"), F.max(F.struct(in_use.alias("drones"), (-F.col("at")).alias("_at"))).alias("_most")))
+    return _depots(spark, base).select("depot_id").join(busiest, "depot_id", "left").select(
+        "depot_id", F.coalesce("flights", F.lit(0)).cast("bigint").alias("flights"),
+        F.coalesce("_most.drones", F.lit(0)).cast("bigint").alias("drones"),
+        F.timestamp_micros(-F.col("_most._at")).alias("busiest_at"))
+
+
 def depot_demand_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per depot: distinct customers, their orders and units within its radius."""
     in_range = customers_in_depot_range(spark, base).select("depot_id", "customer_id").distinct()

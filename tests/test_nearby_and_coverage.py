@@ -3,6 +3,9 @@
 import math
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from meridian.operators.coverage import greedy_cover
 from meridian.operators.nearby import nearest_centre, within_reach
 from meridian.plans import delivery
@@ -83,3 +86,23 @@ def test_site_plan(spark, sf001):
     expected = [(rank, *zones[site], items, weight) for rank, site, items, weight in one_by_one(sorted(reach))]
     got = sorted(map(tuple, delivery.depot_site_plan(spark, sf001).collect()))
     assert len(got) > 5 and got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_fleet_plan(spark, tables, request):
+    con = duck(request.getfixturevalue(tables))
+    nearest = {}
+    for depot, customer, _, far in con.execute(delivery.CUSTOMERS_IN_DEPOT_RANGE_SQL).fetchall():
+        nearest[customer] = min(nearest.get(customer, (far, depot)), (far, depot))
+    flights = {d: [] for d, in con.execute("SELECT depot_id FROM depots").fetchall()}
+    for customer, at in con.execute("SELECT customer_id, epoch_us(ordered_at) FROM shop_orders").fetchall():
+        if customer in nearest:
+            far, depot = nearest[customer]
+            flights[depot].append((at, at + round(far / 10) * 1_000_000))
+    expected = []
+    for depot, trips in flights.items():
+        away = [(sum(s <= at <= e for s, e in trips), -at) for at, _ in trips]
+        most, at = max(away, default=(0, None))
+        expected.append((depot, len(trips), most, at and -at))
+    got = delivery.drone_fleet_plan(spark, request.getfixturevalue(tables)).withColumn("busiest_at", F.unix_micros("busiest_at"))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)

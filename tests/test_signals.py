@@ -204,12 +204,13 @@ def test_values_are_carried_over_ranges(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "a", "a", "a", "b", None]), i, rng.choice([None, *range(50)])) for i in range(600)] + [("c", 900, 1)]
     df = spark.createDataFrame(rows, "g string, i int, v int").repartition(7)
-    got = {r.i: (r.prev_v, r.prev_i, r.most_v) for r in carried_forward(df, ["g"], ["i"], last=["v", "i"], greatest=["v"]).collect()}
+    scanned = carried_forward(df, ["g"], ["i"], last=["v", "i"], greatest=["v"], total=["v"]).collect()
+    got = {r.i: (r.prev_v, r.prev_i, r.most_v, r.sum_v) for r in scanned}
     seen = {}
     for g, i, v in rows:
         before = seen.setdefault(g, [])
         known = [x for _, x in before if x is not None]
-        assert got[i] == ((before[-1][1], before[-1][0]) if before else (None, None)) + (max(known, default=None),)
+        assert got[i] == ((before[-1][1], before[-1][0]) if before else (None, None)) + (max(known, default=None), sum(known) if known else None)
         before.append((i, v))
     assert carried_forward(df.limit(0), ["g"], ["i"], last=["v"]).collect() == []
 
