@@ -8,7 +8,7 @@ compared with all of the other.
 
 from __future__ import annotations
 
-from math import degrees
+from math import degrees, floor, log2, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from meridian.functions.geo import EARTH_RADIUS_M, sphere_distance
 from meridian.session import stored
 
 WHOLE_SPHERE = 8  # 2 ** 8 degrees hold every distance
-FIRST_RING = -1  # the nearest centre is first looked for within half a degree
+SQUARE_DEGREES = 41253  # of the whole sphere
 
 
 def _row(lat: Column, level: Column) -> Column:
@@ -66,13 +66,15 @@ def within_reach(points: DataFrame, centres: DataFrame, radius_m: str) -> DataFr
 def nearest_centre(points: DataFrame, centres: DataFrame, centre_id: str) -> DataFrame:
     """``points`` with the columns of the nearest centre and its ``distance``; the smaller ``centre_id`` wins a tie.
 
-    The search goes in rings: points without a centre nearby are looked at again with four times the radius,
-    so most points meet few centres.  Points without coordinates, and all points where there is no centre, are left out.
+    The search goes in rings, the first about as wide as the mean distance between centres: points without a
+    centre there are looked at again with four times the radius, so most points meet few centres.  Points without
+    coordinates, and all points where there is no centre, are left out.
     """
     left = stored(points.filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
                   .withColumn("_point", F.monotonically_increasing_id()), "nearest-points")
     found = None
-    for level in range(FIRST_RING, WHOLE_SPHERE + 2, 2):
+    first = floor(log2(sqrt(SQUARE_DEGREES / max(1, centres.count()))))
+    for level in range(first, WHOLE_SPHERE + 2, 2):
         ring = centres.withColumn("_reach", F.lit(2.0 ** level / degrees(1 / EARTH_RADIUS_M)))
         best = F.min(F.struct("distance", centre_id, *[c for c in centres.columns if c != centre_id]))
         near = stored(within_reach(left.select("_point", "lng", "lat"), ring, "_reach").groupBy("_point")
