@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -20,6 +20,8 @@ BLOCK_TEXTS = 512  # texts of one side of a comparison
 BLOCK_SHINGLES = 1 << 20  # and their shingles, about 8 MB
 MATRIX_COLUMNS = 2048  # shingles per matrix product
 
+Sets = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]  # each text's distinct shingles, and where they start
+
 
 def _sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles, sorted, and where each text's set starts."""
@@ -50,11 +52,11 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, bands: int, rows: i
                  lists], names=["id", "n_shingles", "digest1", "digest2", "bands"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch], sets_of: Sets) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1)
         for at in range(0, len(texts), 64):
-            sets, borders = _sets(texts[at:at + 64], width)
+            sets, borders = sets_of(texts[at:at + 64])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[at:at + 64], *[c[at:at + 64] for c in batch.columns[2:]],
                  pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(sets.view(np.int64)))],
@@ -142,7 +144,7 @@ def mark_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = connected_components(shared.filter("id > first_id").select(F.col("id").alias("a"),
                                                                             F.col("first_id").alias("b")))
     members = candidates.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
-    links = _compare(texts, stored(members, "near-members"), width, similarity)
+    links = similar_pairs(texts, stored(members, "near-members"), lambda column: _sets(column, width), similarity)
     linked = connected_components(links).withColumnRenamed("node", "id")
 
     by_set = (sets.select("id", "digest1", "digest2").join(linked, "id", "left")
@@ -180,8 +182,10 @@ def likely_among(texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
             .filter(is_set).select(texts.columns))
 
 
-def _compare(texts: DataFrame, members: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Exact links inside candidate groups; ``members`` has ``node``, ``component`` and ``n_shingles``."""
+def similar_pairs(texts: DataFrame, members: DataFrame, sets_of: Sets, similarity: Fraction) -> DataFrame:
+    """Links ``a``, ``b`` that join all texts (``id``, ``text``) of a candidate group whose full sets are similar.
+
+    ``members`` has each candidate's ``node``, its group ``component`` and its ``n_shingles``."""
     blocks = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     count, volume = members.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
@@ -194,7 +198,7 @@ def _compare(texts: DataFrame, members: DataFrame, width: int, similarity: Fract
         .otherwise(F.transform(others, lambda j: F.xxhash64("component", F.least("own", j), F.greatest("own", j))))
         .alias("cells")))
     full = likely_among(texts, members, count).join(placed, "id").select("id", "text", "candidate_group", "cells").mapInArrow(
-        lambda batches: _shingle_sets(batches, width),
+        lambda batches: _shingle_sets(batches, sets_of),
         "id bigint, candidate_group bigint, cells array<bigint>, shingles array<bigint>")
     return (full.select("id", "candidate_group", F.explode("cells").alias("cell"), "shingles")
             .groupBy("cell").applyInArrow(lambda cell: _links(cell.drop_columns("cell"), similarity),

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -76,6 +77,37 @@ def test_similar_lines_keep_the_first(spark):
     assert kept == {(0, 1): True, (0, 3): True, (1, 1): False, (1, 2): False}
 
 
+def test_similar_lines_equal_brute_force(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    folded = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    lines = {(doc, n): line.translate(folded).strip(" ") for doc, text in docs.select("doc_id", "text").collect()
+             for n, line in enumerate((text or "").split("\n"), 1) if line.strip(" ")}
+    sets = {line: {line[i:i + 8] for i in range(max(1, len(line) - 7))} for line in set(lines.values())}
+    holders, root = {}, {line: line for line in sets}
+
+    def top(line):
+        while root[line] != line:
+            line = root[line]
+        return line
+
+    for line, own in sets.items():
+        common = Counter(other for run in own for other in holders.get(run, ()))
+        for other, n in common.items():
+            if 5 * n >= 4 * (len(own) + len(sets[other]) - n):
+                root[top(line)] = top(other)
+        for run in own:
+            holders.setdefault(run, []).append(line)
+    found = {(r.doc_id, r.line_no): (r.group_id, r.kept) for r in mark_duplicate_lines(docs).collect()}
+    assert found.keys() == lines.keys()
+    pairs = {(top(line), found[place][0]) for place, line in lines.items()}
+    assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    assert len({group for group, kept in found.values() if kept}) == len(pairs)
+
+
+def test_no_lines_in_an_empty_table(spark):
+    assert mark_duplicate_lines(docs_of(spark, [LONG]).limit(0)).collect() == []
+
+
 def test_similar_lines_are_found_among_many_variants(spark):
     rng = random.Random(1)
 
