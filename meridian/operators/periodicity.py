@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 STEPS_PER_PEAK = 4  # trial frequencies across the width of a peak, 1 / span
 BAND_STEPS = 1 << 16  # trial frequencies of one task
-FINENESS = 16  # bins per turn of the fastest phase in a band
+FINENESS = 16  # ticks per turn of the fastest phase
+SPREAD = 6  # bins over which a time is spread for the Fourier transform
+SHAPE = np.pi * np.sqrt((0.75 * SPREAD) ** 2 - 0.8)  # of the Kaiser-Bessel window, for two bins per trial frequency
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,15 +36,22 @@ def _band_strengths(times: np.ndarray, counts: np.ndarray, span: float, first: i
     """Strengths of the trial frequencies ``first`` to ``last``, in steps of ``1 / (STEPS_PER_PEAK * span)``.
 
     The phases are taken against the middle of the band, so that what is left turns slowly and one Fourier
-    transform over coarse bins gives all of them.
+    transform over twice as many bins as frequencies gives all of them.  Every time is spread over a few bins by a
+    Kaiser-Bessel window, whose known transform is divided out again; what remains is an error below 0.0001.
     """
     step = 1 / (STEPS_PER_PEAK * span)
-    length = 1 << int(np.ceil(np.log2(FINENESS * (last - first + 2))))
+    length = 1 << int(np.ceil(np.log2(2 * max(last - first + 2, 2 * SPREAD))))
     middle = (first + last) // 2
-    at = np.rint(times / (STEPS_PER_PEAK * span) * length).astype(np.int64)
-    turned = counts * np.exp(-2j * np.pi * ((times * (middle * step)) % 1.0))
-    bins = np.bincount(at, turned.real, length) + 1j * np.bincount(at, turned.imag, length)
-    return np.abs(np.fft.fft(bins))[np.arange(first - middle, last - middle + 1) % length] / counts.sum()
+    at = times * step * length
+    bins = np.floor(at - SPREAD / 2).astype(np.int64)[:, None] + np.arange(1, SPREAD + 1)
+    off = (bins - at[:, None]) * (2 / SPREAD)
+    turned = (counts * np.exp(-2j * np.pi * ((times * (middle * step)) % 1.0)))[:, None] * np.i0(
+        SHAPE * np.sqrt(np.maximum(1 - off * off, 0)))
+    bins = bins.ravel() % length
+    sums = np.bincount(bins, turned.real.ravel(), length) + 1j * np.bincount(bins, turned.imag.ravel(), length)
+    wanted = np.arange(first - middle, last - middle + 1)
+    root = np.sqrt(SHAPE ** 2 - (np.pi * SPREAD * wanted / length) ** 2)
+    return np.abs(np.fft.fft(sums))[wanted % length] * root / (SPREAD * np.sinh(root) * counts.sum())
 
 
 def candidate_periods(times: np.ndarray, counts: np.ndarray, span: float, shortest: float,

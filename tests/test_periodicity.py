@@ -58,3 +58,12 @@ def test_planted_pulses_are_found_in_any_number_of_bands(spark, monkeypatch):
     for key, period in enumerate([1.7, 12.25, 61.0]):
         assert got[key].period == pytest.approx(period, abs=period ** 2 / 30000) and got[key].strength > 0.9
     assert pulse_periods(df.filter(F.lit(False)), ["key"]).collect() == []
+
+
+def test_band_strengths_agree_with_the_exact_ones():
+    times = np.sort(np.random.default_rng(5).uniform(0, 8600, 12))
+    times -= times[0]
+    for first, last in ((7, 9), (7, 5000), (60000, 68000)):
+        got = periodicity._band_strengths(times, np.ones(12), times[-1], first, last)
+        exact = strength(times, np.ones(12), np.arange(first, last + 1) / (periodicity.STEPS_PER_PEAK * times[-1]))
+        assert np.abs(got - exact).max() < 1e-4
