@@ -22,9 +22,14 @@ COARSER = 3  # cells on each axis of a neighbourhood: at least the linking dista
 SEARCH_AXES = 6  # neighbourhoods are looked up by these axes at most, 3 places on each
 
 
+def _side(axes: int, distance: float) -> float:
+    """Width of a grid cell at level 0."""
+    return distance / sqrt(axes) * (1 - 1e-9)
+
+
 def cell_of(cols: Sequence[str], distance: float, level: int = 0) -> Column:
     """The grid cell of a point; points of one cell at level 0 are at most ``distance`` apart."""
-    side = distance / sqrt(len(cols)) * (1 - 1e-9) / FINER ** level
+    side = _side(len(cols), distance) / FINER ** level
     return F.array(*[F.floor(F.col(c) / F.lit(side)).cast("bigint") for c in cols])
 
 
@@ -61,25 +66,44 @@ def _near_for_sure(axes: int, limit: float) -> Column:
     return (reach <= limit) | (known <= limit)
 
 
-def _neighbouring(boxes: DataFrame, axes: int, limit: float) -> DataFrame:
-    """Pairs of cells whose boxes lie within the squared distance ``limit``, each pair once.
+def _neighbouring(boxes: DataFrame, groups: DataFrame, axes: int, distance: float, beside: bool) -> DataFrame:
+    """Pairs of cells of different ``groups`` whose boxes lie within ``distance``.
+
+    Cells are gathered in neighbourhoods at least the distance wide.  A neighbourhood looks for others in those of
+    half of the places around it that its points can reach, so the work grows with the occupied places.  Only hashes
+    of places are looked up: two places with one hash add pairs that their boxes rule out again.
 
-    Cells are gathered in neighbourhoods at least the distance wide.  A neighbourhood is joined with the places
-    of half of its neighbours, so the work grows with the occupied places.
+    ``beside`` takes the neighbourhood itself and the next one on each axis, otherwise the remaining places are taken.
+    Once the first have joined most cells, few neighbourhoods with more than one group are left for the others.
     """
-    used = min(axes, SEARCH_AXES)
-    area = F.transform(F.slice("cell", 1, used), lambda x: F.floor(x / COARSER))
-    boxes = boxes.withColumn("area", area)
-    around = boxes.groupBy("area").agg(*[F.min(f"lo{i}").alias(f"lo{i}") for i in range(axes)],
-                                       *[F.max(f"hi{i}").alias(f"hi{i}") for i in range(axes)])
+    used, limit = min(axes, SEARCH_AXES), distance * distance
+    width = COARSER * _side(axes, distance)
+    boxes = boxes.join(groups.select("node", "group_id"), "node").withColumn("area", F.transform(F.slice("cell", 1, used), lambda x: F.floor(x / COARSER)))
+    around = boxes.groupBy("area").agg(*[F.min(f"lo{i}").alias(f"lo{i}") for i in range(used)],
+                                       *[F.max(f"hi{i}").alias(f"hi{i}") for i in range(used)],
+                                       F.min("group_id").alias("least"), F.max("group_id").alias("most"))
     # the digits of a number to base 3 are one step on every axis; the upper half and the middle are enough
-    step = F.explode(F.sequence(F.lit(3 ** used // 2), F.lit(3 ** used - 1)))
-    place = F.array(*[F.element_at("a_area", i + 1) + F.floor(F.col("step") / 3 ** i) % 3 - 1 for i in range(used)])
-    areas = (_named(around, "a").withColumn("step", step).withColumn("place", place)
-             .join(_named(around, "b"), F.col("place") == F.col("b_area"))
-             .filter(_gap(axes) <= limit).select("a_area", "b_area"))
+    digits = [F.floor(F.col("step") / 3 ** i) % 3 - 1 for i in range(used)]
+    ways = []
+    for i, digit in enumerate(digits):
+        at = F.element_at("area", i + 1)
+        up, down = (at + 1) * F.lit(width), at * F.lit(width)
+        slack = (F.abs(at) + 1) * F.lit(width * 1e-12)  # borders are rounded
+        ways.append(F.when(digit == 0, 0.0).otherwise(F.greatest(
+            F.lit(0.0), F.when(digit == 1, up - F.col(f"hi{i}")).otherwise(F.col(f"lo{i}") - down) - slack)))
+    steps = sum((F.abs(d) for d in digits), F.lit(0))
+    places = (around.withColumn("step", F.explode(F.sequence(F.lit(3 ** used // 2), F.lit(3 ** used - 1))))
+              .filter((steps <= 1) if beside else (steps > 1)).filter(_squares(ways) <= limit)
+              .select("least", "most", F.xxhash64("area").alias("a_area"),
+                      F.xxhash64(F.array(*[F.element_at("area", i + 1) + d for i, d in enumerate(digits)])).alias("b_area")))
+    others = around.select(F.xxhash64("area").alias("b_area"), F.col("least").alias("_least"), F.col("most").alias("_most"))
+    areas = (places.join(others, "b_area").filter(F.least("least", "_least") < F.greatest("most", "_most"))
+             .select("a_area", "b_area").distinct()
+             .repartition(4 * boxes.sparkSession.sparkContext.defaultParallelism, "a_area"))
+    boxes = boxes.withColumn("area", F.xxhash64("area"))
     return (areas.join(_named(boxes, "a"), "a_area").join(_named(boxes, "b"), "b_area")
             .filter((F.col("a_area") != F.col("b_area")) | (F.col("a_node") < F.col("b_node")))
+            .filter("a_group_id <> b_group_id")
             .filter(_gap(axes) <= limit))
 
 
@@ -93,11 +117,17 @@ def linked_cells(points: DataFrame, id_col: str, cols: Sequence[str], distance:
     axes, limit = len(cols), distance * distance
     points = stored(points.select(id_col, *cols), "linkage-points")
     boxes = stored(_boxes(points, id_col, cols, cell_of(cols, distance)), "linkage-cells")
-    pairs = stored(_neighbouring(boxes, axes, limit).select(
-        F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_cell", "b_cell",
-        F.col("a_cell").alias("a_whole"), F.col("b_cell").alias("b_whole"),
-        _near_for_sure(axes, limit).alias("linked")), "linkage-pairs")
     groups = stored(boxes.select("cell", "node", F.col("node").alias("group_id")), "linkage-groups")
+
+    def neighbours(beside: bool) -> DataFrame:
+        return stored(_neighbouring(boxes, groups, axes, distance, beside).select(
+            F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_cell", "b_cell",
+            F.col("a_cell").alias("a_whole"), F.col("b_cell").alias("b_whole"),
+            _near_for_sure(axes, limit).alias("linked")), "linkage-pairs")
+
+    pairs = neighbours(beside=True)
+    groups = _joined(groups, pairs.filter("linked"))
+    pairs = pairs.filter("NOT linked").union(neighbours(beside=False))
     level = 0
     while True:
         groups = _joined(groups, pairs.filter("linked"))

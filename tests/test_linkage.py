@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from meridian.operators import linkage
 from meridian.operators.linkage import linked_groups
 from meridian.plans import points as jobs
 from oracle import duck
@@ -59,3 +60,18 @@ def test_pairs_that_boxes_leave_open(spark):
     got = {r.id: r.group_id for r in linked_groups(df, "id", ["x", "y", "z"], 1.0).collect()}
     assert got == brute_force(np.array([r[0] for r in rows]), X, 1.0)
     assert linked_groups(df.limit(0), "id", ["x", "y", "z"], 1.0).collect() == []
+
+
+def test_cells_joined_by_the_nearest_are_not_compared_again(spark, monkeypatch):
+    pairs, stored = [], linkage.stored
+
+    def kept(df, label):
+        table = stored(df, label)
+        if label == "linkage-pairs":
+            pairs.append(table)
+        return table
+
+    monkeypatch.setattr(linkage, "stored", kept)
+    cube = spark.range(1000).selectExpr("id", "id % 10 * 1.8D AS x", "id div 10 % 10 * 1.8D AS y", "id div 100 * 1.8D AS z")
+    assert {r.group_id for r in linkage.linked_cells(cube, "id", ["x", "y", "z"], 3.0).collect()} == {0}
+    assert [table.isEmpty() for table in pairs] == [False, True]
